@@ -28,24 +28,39 @@ DEFAULT_AS_OF = dt.date(2025, 7, 1)
 class Tables:
     """Raw tables of one data folder and memoised derived frames."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, *, lake: str | None = None):
+    # Raw tables that belong to one branch, filtered when a context is scoped.
+    BRANCH_TABLES = ("invoices", "stock_products")
+
+    def __init__(self, spark: SparkSession, data_dir: str, *, lake: str | None = None,
+                 branch_id: int | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._lake = lake
+        self.branch_id = branch_id
         self._raw: dict[str, DataFrame] = {}
-        self._derived: dict[Any, DataFrame] = {}
+        self._derived: dict[Any, Any] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_raw(self.spark, self.data_dir, name)
+            df = read_raw(self.spark, self.data_dir, name)
+            if self.branch_id is not None and name in self.BRANCH_TABLES:
+                df = df.where(df["branch_id"] == self.branch_id)
+            self._raw[name] = df
         return self._raw[name]
 
+    def for_branch(self, branch_id: int) -> Tables:
+        """The same folder seen by one branch: its invoices and stock only.
+
+        The filter sits on the raw scan, so Spark pushes it into Parquet.
+        """
+        return Tables(self.spark, self.data_dir, lake=self._lake, branch_id=branch_id)
+
     @property
     def lake(self) -> str:
         return lake_root(self.spark, self._lake)
 
-    def memo(self, key: Any, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build a derived frame once per context."""
+    def memo(self, key: Any, build: Callable[[], Any]) -> Any:
+        """Build a derived frame (or fitted model) once per context."""
         if key not in self._derived:
             self._derived[key] = build()
         return self._derived[key]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from servicebay.functions.columns import number, whole_number
 
 
-def _kept_tokens(text: Column) -> Column:
+def kept_tokens(text: Column) -> Column:
     """Tokens of a packed string, blanks (after trimming) dropped."""
     return F.filter(F.split(text, ";"), lambda t: F.trim(t) != F.lit(""))
 
@@ -36,7 +36,7 @@ def line_item_facts(current: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.select("service_id", "service_name", "base_price")
     exploded = (current
                 .select("invoice_id", "invoice_date", "branch_id", "customer_id", "vehicle_id",
-                        F.posexplode(_kept_tokens(F.col("line_items"))).alias("p0", "tok"))
+                        F.posexplode(kept_tokens(F.col("line_items"))).alias("p0", "tok"))
                 .select("*",
                         whole_number(_part(F.col("tok"), 0)).alias("service_id"),
                         number(_part(F.col("tok"), 1)).alias("q_raw"),
@@ -63,7 +63,7 @@ def line_items_view(current: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.select("service_id", "service_name")
     exploded = (current
                 .select("invoice_id", "invoice_date", "branch_id", "customer_id", "vehicle_id",
-                        "status", F.posexplode_outer(_kept_tokens(F.col("line_items"))).alias("p0", "tok"))
+                        "status", F.posexplode_outer(kept_tokens(F.col("line_items"))).alias("p0", "tok"))
                 .select("*",
                         _part(F.col("tok"), 0).alias("service_token"),
                         number(_part(F.col("tok"), 1)).alias("q_raw"),
@@ -110,7 +110,7 @@ def line_items_clean(base: DataFrame, customers: DataFrame, catalog: DataFrame)
 
 def token_ids(df: DataFrame) -> DataFrame:
     """(row fields, service_id) per kept token whose id part is a whole number."""
-    return (df.select("*", F.explode(_kept_tokens(F.col("line_items"))).alias("tok"))
+    return (df.select("*", F.explode(kept_tokens(F.col("line_items"))).alias("tok"))
             .withColumn("service_id", whole_number(F.split(F.col("tok"), ":")[0]))
             .where(F.col("service_id").isNotNull()))
 

@@ -283,3 +283,20 @@ def enriched_invoices(t: Tables, join_type: str = "inner") -> DataFrame:
     return t.memo(("enriched", join_type),
                   lambda: enrich(analysed(t.current), t.customers, t.vehicles,
                                  join_type).persist())
+
+
+def mart_views() -> dict:
+    """The eleven mart views by name."""
+    return {
+        "invoices_with_dimensions": invoices_with_dimensions,
+        "monthly_revenue": monthly_revenue,
+        "revenue_by_make": revenue_by_make,
+        "vehicle_revenue": vehicle_revenue,
+        "line_items_view": line_items_view,
+        "line_items_denormalized": line_items_denormalized,
+        "monthly_service_revenue": monthly_service_revenue,
+        "monthly_service_demand": monthly_service_demand,
+        "customer_rfm_base": customer_rfm_base,
+        "customer_churn_flag": customer_churn_flag,
+        "inventory_status": inventory_status,
+    }
