@@ -138,3 +138,77 @@ def repack_line_items(facts: DataFrame) -> DataFrame:
             .select("invoice_id",
                     F.array_join(F.transform("toks", lambda x: x["t"]), ";").alias("packed"),
                     "line_count", "subtotal_sum"))
+
+
+# The same parsing rules in DuckDB SQL, as independent checks of the jobs.
+def _whole_sql(p: str) -> str:
+    return f"CASE WHEN regexp_full_match({p}, '[+-]?[0-9]+') THEN CAST({p} AS BIGINT) END"
+
+
+def _number_sql(p: str) -> str:
+    return (f"CASE WHEN regexp_full_match({p}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN CAST({p} AS DOUBLE) END")
+
+
+TOKEN_PARTS_SQL = """
+    trim(split_part(tok, ':', 1)) AS p1,
+    CASE WHEN strpos(tok, ':') > 0 THEN trim(split_part(tok, ':', 2)) END AS p2,
+    CASE WHEN regexp_matches(tok, '^[^:]*:[^:]*:')
+         THEN trim(regexp_extract(tok, '^[^:]*:[^:]*:(.*)$', 1)) END AS p3"""
+
+KEPT_TOKENS_SQL = """
+listed AS (
+    SELECT *, list_filter(string_split(line_items, ';'), lambda x: trim(x) <> '') AS l FROM src
+),
+kept AS (
+    SELECT *, unnest(l) AS tok, CAST(generate_subscripts(l, 1) AS INTEGER) AS pos FROM listed
+)"""
+
+LINE_ITEM_FACTS_SQL_BODY = f"""
+parsed AS (
+    SELECT invoice_id, pos, invoice_date, branch_id, customer_id, vehicle_id,
+           {_whole_sql('p1')} AS service_id, {_number_sql('p2')} AS q, {_number_sql('p3')} AS s
+    FROM (SELECT *, {TOKEN_PARTS_SQL} FROM kept)
+)
+SELECT p.invoice_id, p.pos, p.invoice_date, p.branch_id, p.customer_id, p.vehicle_id,
+       p.service_id, coalesce(q, 1.0) AS quantity,
+       coalesce(s, coalesce(c.base_price * q, 0.0)) AS subtotal,
+       coalesce(c.service_name, CAST(p.service_id AS VARCHAR)) AS service
+FROM parsed p LEFT JOIN service_catalog c ON c.service_id = p.service_id"""
+
+# Facts of current invoices: needs a CTE ``cur`` of current invoices before it.
+LINE_ITEM_FACTS_SQL = f"""src AS (SELECT * FROM cur),{KEPT_TOKENS_SQL},{LINE_ITEM_FACTS_SQL_BODY}"""
+
+LINE_ITEMS_VIEW_SQL = f"""src AS (SELECT * FROM cur),{KEPT_TOKENS_SQL},
+parsed AS (
+    SELECT invoice_id, pos, invoice_date, customer_id, vehicle_id, status, p1 AS service_token,
+           {_whole_sql('p1')} AS service_id, round({_number_sql('p2')}) AS q,
+           {_number_sql('p3')} AS subtotal
+    FROM (SELECT *, {TOKEN_PARTS_SQL} FROM kept)
+    UNION ALL
+    SELECT invoice_id, NULL, invoice_date, customer_id, vehicle_id, status, NULL, NULL, NULL, NULL
+    FROM listed WHERE l IS NULL OR len(l) = 0
+)
+SELECT p.invoice_id, p.pos, p.invoice_date, p.customer_id, p.vehicle_id, p.status,
+       p.service_token, p.service_id, CAST(p.q AS BIGINT) AS quantity, p.subtotal,
+       coalesce(c.service_name, p.service_token) AS service
+FROM parsed p LEFT JOIN service_catalog c ON c.service_id = p.service_id"""
+
+LINE_ITEMS_CLEAN_SQL = f"""
+toks AS (
+    SELECT *, unnest(string_split(line_items, ';')) AS tok,
+           CAST(generate_subscripts(string_split(line_items, ';'), 1) AS INTEGER) AS pos
+    FROM base
+),
+parsed AS (
+    SELECT invoice_id, pos, invoice_date, customer_id, {_whole_sql('p1')} AS service_id,
+           {_number_sql('p2')} AS quantity, {_number_sql('p3')} AS subtotal
+    FROM (SELECT *, {TOKEN_PARTS_SQL} FROM toks WHERE strpos(tok, ':') > 0)
+)
+SELECT p.invoice_id, p.pos, p.invoice_date, cu.full_name AS customer_name, p.service_id,
+       coalesce(c.service_name, CAST(p.service_id AS VARCHAR)) AS service,
+       coalesce(c.base_price, 0.0) AS unit_price, p.quantity, p.subtotal
+FROM parsed p
+LEFT JOIN shop_customers cu ON cu.customer_id = p.customer_id
+LEFT JOIN service_catalog c ON c.service_id = p.service_id
+WHERE p.service_id IS NOT NULL AND p.quantity IS NOT NULL AND p.subtotal IS NOT NULL"""

@@ -300,3 +300,55 @@ def mart_views() -> dict:
         "customer_churn_flag": customer_churn_flag,
         "inventory_status": inventory_status,
     }
+
+
+LINE_ITEMS_VIEW_SQL = _sql(CURRENT_INVOICES_SQL + ",", li.LINE_ITEMS_VIEW_SQL)
+
+LINE_ITEMS_DENORMALIZED_SQL = _sql(CURRENT_INVOICES_SQL + ",", f"""
+v AS (WITH {li.LINE_ITEMS_VIEW_SQL})
+SELECT v.invoice_id, v.pos, v.invoice_date, v.status, i.branch_id, b.branch_name, v.customer_id,
+       cu.full_name AS customer_name, v.vehicle_id, ve.make, ve.model, ve.plate, v.service_id,
+       v.service, c.base_price, v.quantity, v.subtotal
+FROM v JOIN cur i ON i.invoice_id = v.invoice_id
+LEFT JOIN shop_customers cu ON cu.customer_id = v.customer_id
+LEFT JOIN vehicles ve ON ve.vehicle_id = v.vehicle_id
+LEFT JOIN branches b ON b.branch_id = i.branch_id
+LEFT JOIN service_catalog c ON c.service_id = v.service_id""")
+
+LINE_ITEMS_CLEAN_SQL = _sql(BASE_INVOICES_SQL + ",", li.LINE_ITEMS_CLEAN_SQL)
+
+MONTHLY_SERVICE_REVENUE_SQL = _sql(CURRENT_INVOICES_SQL + ",", f"""
+src AS (SELECT * FROM cur
+        WHERE invoice_date IS NOT NULL AND lower(trim(status)) <> 'cancelled'),
+{li.KEPT_TOKENS_SQL.strip()},
+facts AS (WITH {li.LINE_ITEM_FACTS_SQL_BODY}),
+m AS (SELECT strftime(invoice_date, '%Y-%m') AS month, service_id, max(service) AS service,
+             sum(subtotal) AS revenue, count(*) AS lines, sum(quantity) AS quantity
+      FROM facts GROUP BY 1, 2)
+SELECT month, service_id, service, round(revenue, 2) AS revenue, lines, quantity FROM m
+UNION ALL
+SELECT 'ALL', service_id, max(service), round(sum(revenue), 2), sum(lines), sum(quantity)
+FROM m GROUP BY service_id""")
+
+MONTHLY_SERVICE_DEMAND_SQL = _sql(CURRENT_INVOICES_SQL + ",", f"""
+v AS (WITH {li.LINE_ITEMS_VIEW_SQL})
+SELECT strftime(invoice_date, '%Y-%m') AS month, service_id, min(service) AS service,
+       CAST(sum(coalesce(quantity, 1)) AS BIGINT) AS demand, count(*) AS lines
+FROM v WHERE invoice_date IS NOT NULL AND service_id IS NOT NULL
+GROUP BY 1, 2""")
+
+CUSTOMER_CHURN_FLAG_SQL = f"""
+SELECT *, recency_days > 90 AS at_risk FROM ({CUSTOMER_RFM_BASE_SQL})"""
+
+ENRICHED_INVOICES_SQL = _sql(BASE_INVOICES_SQL, """
+SELECT b.invoice_id, b.branch_id, b.customer_id, b.vehicle_id, b.invoice_date, b.total,
+       b.discount, lower(trim(b.status)) AS status, b.line_items, c.full_name, c.email,
+       c.registered_on, v.make, v.model, v.model_year, v.plate, v.odometer_km,
+       CAST(date_diff('day', c.registered_on, b.invoice_date) AS INTEGER) AS tenure_days,
+       CAST(year(b.invoice_date) AS INTEGER) AS year,
+       CAST(quarter(b.invoice_date) AS INTEGER) AS quarter,
+       CAST(month(b.invoice_date) AS INTEGER) AS month,
+       strftime(b.invoice_date, '%Y-%m') AS month_key,
+       strftime(b.invoice_date, '%A') AS weekday,
+       CAST(isodow(b.invoice_date) - 1 AS INTEGER) AS weekday_index
+FROM base b JOIN shop_customers c USING (customer_id) JOIN vehicles v USING (vehicle_id)""")
