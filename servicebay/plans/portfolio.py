@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from servicebay.context import Tables, job
 from servicebay.functions.columns import month_key, months_back
+from servicebay.operators.invoices import BASE_INVOICES_SQL
 from servicebay.plans.analytics import score_rfm
 from servicebay.plans.marts import rfm_base
 
@@ -230,3 +231,105 @@ def plan_value(t: Tables) -> DataFrame:
     return rows.select("branch_id", "plan", "monthly_price", annual.alias("annual_cost"),
                        "recoverable", "delta_revenue", total.alias("total_value"),
                        (total / annual).alias("roi"))
+
+
+# The same definitions in DuckDB SQL, as independent checks.
+_WINDOW_SQL = BASE_INVOICES_SQL + """,
+mx AS (SELECT branch_id, max(invoice_date) AS max_date FROM base GROUP BY branch_id),
+w AS (SELECT b.*, mx.max_date FROM base b JOIN mx USING (branch_id)
+      WHERE b.invoice_date > mx.max_date - INTERVAL 12 MONTH),
+b12 AS (
+    SELECT branch_id, max(max_date) AS max_date, count(DISTINCT customer_id) AS active_customers,
+           sum(total) AS revenue_12m, avg(total) AS avg_ticket,
+           CAST(count(DISTINCT strftime(invoice_date, '%Y-%m')) AS INTEGER) AS months_in_sample,
+           CAST(month(max(max_date)) AS INTEGER) AS last_month
+    FROM w GROUP BY branch_id
+),
+mc AS (SELECT branch_id, strftime(invoice_date, '%Y-%m') AS month,
+              count(DISTINCT customer_id) AS c FROM w GROUP BY 1, 2),
+mr AS (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY month) AS a,
+              row_number() OVER (PARTITION BY branch_id ORDER BY month DESC) AS d FROM mc),
+mp AS (SELECT branch_id, count(*) AS months, avg(c) FILTER (WHERE a <= 3) AS f3,
+              avg(c) FILTER (WHERE d <= 3) AS l3, max(c) FILTER (WHERE a = 1) AS f1,
+              max(c) FILTER (WHERE d = 1) AS l1 FROM mr GROUP BY branch_id),
+ch AS (
+    SELECT branch_id, CAST(months AS INTEGER) AS months, ret AS retention,
+           round(least(0.12, greatest(0.005, 1 - ret)), 4) AS churn
+    FROM (SELECT *, CASE WHEN months >= 6 AND f3 <> 0 THEN l3 / f3
+                         WHEN months >= 2 AND months < 6 AND f1 <> 0 THEN l1 / f1
+                         ELSE 1.0 END AS ret FROM mp)
+),
+sper AS (SELECT branch_id, CAST(month(invoice_date) AS INTEGER) AS month_of_year,
+                sum(total) AS revenue FROM base GROUP BY 1, 2),
+sf AS (
+    SELECT branch_id, month_of_year, revenue, round(revenue / mean, 4) AS factor
+    FROM (SELECT *, avg(revenue) OVER (PARTITION BY branch_id) AS mean,
+                 count(*) OVER (PARTITION BY branch_id) AS n FROM sper)
+    WHERE n >= 3 AND mean <> 0
+)"""
+
+PORTFOLIO_BASE_12M_SQL = f"WITH {_WINDOW_SQL}\nSELECT * FROM b12"
+IMPLICIT_CHURN_SQL = f"WITH {_WINDOW_SQL}\nSELECT * FROM ch"
+SEASONAL_FACTORS_SQL = f"WITH {_WINDOW_SQL}\nSELECT * FROM sf"
+
+MONTHLY_SPARKLINES_SQL = f"""WITH {_WINDOW_SQL}
+SELECT branch_id, strftime(invoice_date, '%Y-%m') AS month, round(sum(total), 2) AS revenue,
+       count(DISTINCT customer_id) AS customers,
+       round(sum(total) / count(DISTINCT customer_id), 2) AS arpu
+FROM w GROUP BY 1, 2"""
+
+PORTFOLIO_HEALTH_SQL = f"""WITH {_WINDOW_SQL},
+rfm AS (SELECT b.branch_id, b.customer_id,
+               date_diff('day', max(b.invoice_date), max(mx.max_date)) AS recency_days,
+               count(*) AS frequency, coalesce(sum(b.total), 0) AS monetary
+        FROM base b JOIN mx USING (branch_id) GROUP BY 1, 2),
+rk AS (SELECT *, count(*) OVER (PARTITION BY branch_id) AS n,
+              row_number() OVER (PARTITION BY branch_id ORDER BY recency_days, customer_id) AS rr,
+              row_number() OVER (PARTITION BY branch_id ORDER BY frequency, customer_id) AS rf,
+              row_number() OVER (PARTITION BY branch_id ORDER BY monetary, customer_id) AS rm
+       FROM rfm),
+sc AS (SELECT *,
+         CASE WHEN n < 2 THEN 0 ELSE 5 - greatest(1, ceil((rr - 1) * 4.0 / (n - 1))) END AS r,
+         CASE WHEN n < 2 THEN 0 ELSE greatest(1, ceil((rf - 1) * 4.0 / (n - 1))) END AS f,
+         CASE WHEN n < 2 THEN 0 ELSE greatest(1, ceil((rm - 1) * 4.0 / (n - 1))) END AS m
+       FROM rk),
+seg AS (SELECT *, CASE WHEN r >= 4 AND f >= 4 THEN 'Champions' WHEN r >= 4 AND f >= 3 THEN 'Loyal'
+                       WHEN m >= 4 AND f >= 3 THEN 'High value'
+                       WHEN r = 0 AND f = 0 AND m = 0 THEN 'Unscored'
+                       WHEN r <= 2 AND f <= 2 THEN 'At risk' WHEN r <= 2 THEN 'Lost'
+                       WHEN r >= 3 AND f >= 2 THEN 'Active' ELSE 'Average' END AS segment
+        FROM sc),
+risk AS (SELECT branch_id, sum(monetary) AS pv,
+                coalesce(sum(monetary) FILTER (WHERE segment IN ('At risk', 'Lost')), 0) AS ar,
+                count(*) FILTER (WHERE segment IN ('At risk', 'Lost')) AS ac
+         FROM seg GROUP BY branch_id)
+SELECT branch_id, active_customers, revenue_12m,
+       revenue_12m / 12 / greatest(active_customers, 1) AS arpu_monthly, churn,
+       greatest(0, 1 - churn) AS retention,
+       CASE WHEN churn = 0 THEN 0 ELSE revenue_12m / 12 / greatest(active_customers, 1) / churn END AS ltv,
+       pv AS portfolio_value, ar AS at_risk_revenue, ac AS at_risk_customers,
+       CASE WHEN pv = 0 THEN 0 ELSE ar / pv END AS share_at_risk, 0.30 * ar AS recoverable
+FROM b12 JOIN ch USING (branch_id) JOIN risk USING (branch_id)"""
+
+SCENARIO_GRID_SQL = f"""WITH {_WINDOW_SQL},
+presets(preset, g, tg, ca, nba) AS (VALUES ('conservative', 0.03, 0.01, 1.0, 0.0),
+                                           ('base', 0.08, 0.03, 1.0, 0.15),
+                                           ('aggressive', 0.20, 0.06, 0.7, 0.40)),
+x AS (SELECT b.branch_id, p.preset, s.i AS step, b.max_date, b.revenue_12m,
+             b.months_in_sample, b.last_month, CAST(b.active_customers AS DOUBLE) AS c0,
+             CASE WHEN coalesce(b.avg_ticket, 0) = 0 THEN 1.0 ELSE b.avg_ticket END AS t0,
+             greatest(0, round(ch.churn * p.ca, 4) * (1 - p.nba)) AS churn, p.g, p.tg
+      FROM b12 b JOIN ch USING (branch_id) CROSS JOIN presets p CROSS JOIN range(1, 13) s(i)),
+y AS (SELECT x.*, c0 * pow((1 + g / 12) * (1 - churn), step) AS cust,
+             t0 * pow(1 + tg / 12, step) AS ticket,
+             revenue_12m / greatest(12, months_in_sample) * 0.60 AS fixed,
+             coalesce(sf.factor, 1.0) AS factor
+      FROM x LEFT JOIN sf ON sf.branch_id = x.branch_id
+                         AND sf.month_of_year = ((x.last_month - 1 + x.step) % 12) + 1)
+SELECT branch_id, preset, CAST(step AS INTEGER) AS step,
+       strftime(max_date + to_months(CAST(step AS INTEGER)), '%Y-%m') AS month,
+       round(cust, 1) AS customers, round(ticket, 2) AS ticket,
+       round(cust * ticket * factor, 2) AS revenue,
+       round(cust * ticket * factor * 0.58, 2) AS variable_cost, round(fixed, 2) AS fixed_cost,
+       round(cust * ticket * factor * 0.42 - fixed, 2) AS ebitda
+FROM y"""
