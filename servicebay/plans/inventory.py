@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from servicebay.context import Tables, job
 from servicebay.functions.columns import months_back
+from servicebay.operators.invoices import CURRENT_INVOICES_SQL
 from servicebay.operators.keywords import keyword_matches
+from servicebay.operators.line_items import LINE_ITEM_FACTS_SQL
 
 LEAD_TIME_MONTHS = 1.5
 SAFETY_FACTOR = 1.2
@@ -78,3 +80,40 @@ def replenishment_plan(t: Tables, months: int = 3) -> DataFrame:
         action.alias("action"),
         F.round(F.col("stock") * F.col("cost"), 2).alias("stock_value"),
         F.round(F.col("unit_price") - F.col("cost"), 2).alias("unit_margin"))
+
+
+# DuckDB SQL of the same results (keyword test as a plain contains join).
+_CATEGORISED_SQL = f"""{CURRENT_INVOICES_SQL},
+facts AS (WITH {LINE_ITEM_FACTS_SQL}),
+cat AS (SELECT service, category FROM (
+            SELECT l.service, k.category,
+                   row_number() OVER (PARTITION BY l.service ORDER BY k.match_order) AS rn
+            FROM (SELECT DISTINCT service FROM facts WHERE service IS NOT NULL) l
+            JOIN category_keywords k ON contains(lower(l.service), k.keyword)) WHERE rn = 1),
+cf AS (SELECT f.*, c.category FROM facts f JOIN cat c USING (service)
+       WHERE f.invoice_date IS NOT NULL),
+ref AS (SELECT branch_id, max(invoice_date) AS ref_day FROM cf GROUP BY branch_id),
+cd AS (SELECT branch_id, category, sum(quantity) AS units, sum(subtotal) AS revenue,
+              round(sum(quantity) / 3, 2) AS monthly_demand
+       FROM cf JOIN ref USING (branch_id)
+       WHERE invoice_date >= ref_day - INTERVAL 3 MONTH GROUP BY 1, 2)"""
+
+CATEGORY_DEMAND_SQL = f"WITH {_CATEGORISED_SQL}\nSELECT * FROM cd"
+
+REPLENISHMENT_PLAN_SQL = f"""WITH {_CATEGORISED_SQL},
+s AS (SELECT product_id, branch_id, category, unit_price, coalesce(stock_min, 0) AS mn,
+             coalesce(stock_on_hand, 0) AS stock, coalesce(unit_cost, 0.0) AS cost
+      FROM stock_products),
+wsum AS (SELECT branch_id, category, sum(mn + 1) AS ws FROM s WHERE category IS NOT NULL
+         GROUP BY 1, 2),
+d AS (SELECT s.*, coalesce(cd.monthly_demand * (s.mn + 1) / wsum.ws, 0.0) AS demand
+      FROM s LEFT JOIN wsum USING (branch_id, category) LEFT JOIN cd USING (branch_id, category)),
+t AS (SELECT *, mn + greatest(demand, 0) * 1.5 * 1.2 AS target FROM d)
+SELECT product_id, branch_id, category, CAST(stock AS INTEGER) AS stock, round(demand, 2) AS demand,
+       round(target, 1) AS target,
+       round(least(CASE WHEN demand > 0 THEN stock / demand WHEN stock > 0 THEN 999.0 ELSE 0.0 END,
+                   999.0), 1) AS cover_months,
+       CAST(ceil(greatest(target - stock, 0)) AS INTEGER) AS order_qty,
+       CASE WHEN stock <= mn THEN 'Reorder' WHEN stock < target THEN 'Watch' ELSE 'Enough' END AS action,
+       round(stock * cost, 2) AS stock_value, round(unit_price - cost, 2) AS unit_margin
+FROM t"""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from servicebay.context import DEFAULT_AS_OF, Tables, job
 from servicebay.functions.columns import title_case
+from servicebay.operators.invoices import BASE_INVOICES_SQL, CURRENT_INVOICES_SQL
 from servicebay.operators.keywords import keyword_matches
+from servicebay.operators.line_items import LINE_ITEM_FACTS_SQL
 from servicebay.operators.ranking import global_rank
 from servicebay.plans import marts
 
@@ -142,3 +144,53 @@ def maintenance_kpis(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         F.count(F.when(F.col("priority") >= 4, 1)).alias("high_priority"),
         F.count(F.when(F.col("note") == "overdue", 1)).alias("overdue"),
         F.max("months_since").alias("max_months_since"))
+
+
+# DuckDB SQL of the same results.  The maintenance check pairs every vehicle
+# with every interval kind (fine for a check on small data; the job itself
+# never builds those pairs).
+MAINTENANCE_DUE_SQL = f"""WITH {CURRENT_INVOICES_SQL},
+facts AS (WITH {LINE_ITEM_FACTS_SQL}),
+last AS (SELECT f.vehicle_id, i.service_key, max(f.invoice_date) AS last
+         FROM facts f JOIN service_intervals i ON contains(lower(f.service), i.service_key)
+         WHERE f.vehicle_id IS NOT NULL AND f.invoice_date IS NOT NULL GROUP BY 1, 2),
+pairs AS (SELECT v.vehicle_id, i.service_key, i.interval_months AS im,
+                 coalesce(date_diff('day', l.last, DATE '2025-07-01') / 30.0, 999.0) AS ms
+          FROM vehicles v CROSS JOIN service_intervals i
+          LEFT JOIN last l ON l.vehicle_id = v.vehicle_id AND l.service_key = i.service_key),
+noted AS (SELECT *, CASE WHEN ms >= im THEN 'overdue' WHEN im - ms <= 2 THEN 'due_soon' END AS note,
+                 CASE WHEN ms >= im THEN least(im - ms, 0) / im ELSE (im - ms) / im END AS urgency
+          FROM pairs),
+best AS (SELECT * EXCLUDE (rn_) FROM (
+             SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY urgency, service_key) AS rn_
+             FROM noted WHERE note IS NOT NULL) WHERE rn_ = 1),
+j AS (SELECT b.*, v.customer_id, c.full_name AS customer_name, v.plate,
+             CASE WHEN v.model_year IS NULL THEN 0 ELSE greatest(0, 2025 - v.model_year) END AS age,
+             coalesce(v.odometer_km, 0.0) AS km
+      FROM best b JOIN vehicles v USING (vehicle_id)
+      LEFT JOIN shop_customers c ON c.customer_id = v.customer_id)
+SELECT vehicle_id, customer_id, customer_name, plate, CAST(age AS INTEGER) AS age, km,
+       array_to_string(list_transform(string_split(service_key, ' '),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' ') AS suggested_service,
+       note, round(ms, 1) AS months_since, CAST(im AS INTEGER) AS interval_months,
+       CAST(least(5, 3 + CASE WHEN note = 'overdue' AND ms < 1.5 * im THEN 1 ELSE 0 END
+                       + CASE WHEN note = 'overdue' AND ms >= 1.5 * im THEN 2 ELSE 0 END
+                       + CASE WHEN km >= 80000 THEN 1 ELSE 0 END + CASE WHEN age >= 10 THEN 1 ELSE 0 END
+                       + CASE WHEN km >= 150000 THEN 1 ELSE 0 END + CASE WHEN age >= 15 THEN 1 ELSE 0 END)
+            AS INTEGER) AS priority
+FROM j"""
+
+SPEND_PERCENTILE_SQL = f"""WITH rfm AS ({marts.CUSTOMER_RFM_BASE_SQL})
+SELECT customer_id, monetary, cume_dist() OVER (ORDER BY monetary) AS percentile,
+       (SELECT quantile_cont(monetary, 0.8) FROM rfm) AS p80,
+       monetary >= (SELECT quantile_cont(monetary, 0.8) FROM rfm) AS top_value
+FROM rfm"""
+
+REACTIVATION_SUGGESTIONS_SQL = f"""WITH {BASE_INVOICES_SQL}, rfm AS ({marts.CUSTOMER_RFM_BASE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, customer_name,
+       CAST((SELECT max(invoice_date) FROM base) - recency_days AS DATE) AS last_visit,
+       recency_days AS days_without_visit,
+       CASE WHEN recency_days > 120 THEN 'reactivation_offer' ELSE 'maintenance_reminder' END
+           AS suggestion
+FROM rfm ORDER BY recency_days DESC, customer_id LIMIT 15"""
