@@ -16,7 +16,11 @@ from servicebay.context import DEFAULT_AS_OF, Tables, job
 from servicebay.functions.columns import norm_status
 from servicebay.operators.topk import top_k_per_group
 from servicebay.plans.analytics import monthly_revenue_cumulative
-from servicebay.plans.inventory import replenishment_plan
+from servicebay.plans.inventory import (
+    REPLENISHMENT_CTES_SQL,
+    REPLENISHMENT_SELECT_SQL,
+    replenishment_plan,
+)
 
 LOW_STOCK_PER_BRANCH = 10
 DROP_THRESHOLD = -0.20
@@ -73,3 +77,29 @@ def alert_summary(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Alerts by severity and type."""
     return (alert_feed(t, as_of=as_of).groupBy("severity", "alert_type")
             .agg(F.count(F.lit(1)).alias("alerts")))
+
+
+ALERT_FEED_SQL = f"""WITH {REPLENISHMENT_CTES_SQL},
+base AS (SELECT * FROM cur WHERE invoice_date IS NOT NULL
+          AND coalesce(lower(trim(status)) <> 'cancelled', true)
+          AND customer_id IN (SELECT customer_id FROM shop_customers)
+          AND vehicle_id IN (SELECT vehicle_id FROM vehicles)),
+rp AS ({REPLENISHMENT_SELECT_SQL}),
+low AS (SELECT * EXCLUDE (rn_) FROM (
+            SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY product_id) AS rn_
+            FROM rp WHERE action = 'Reorder') WHERE rn_ <= 10),
+m AS (SELECT branch_id, strftime(invoice_date, '%Y-%m') AS month, sum(total) AS revenue
+      FROM base GROUP BY 1, 2),
+k AS (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY month DESC) AS k FROM m),
+l2 AS (SELECT branch_id, max(revenue) FILTER (WHERE k = 1) AS last,
+              max(revenue) FILTER (WHERE k = 2) AS prev FROM k WHERE k <= 2 GROUP BY 1),
+pend AS (SELECT branch_id, count(*) AS n, sum(total) AS amt FROM cur
+         WHERE lower(trim(status)) = 'pending'
+           AND date_diff('day', invoice_date, DATE '2025-07-01') > 60 GROUP BY 1)
+SELECT 'low_stock' AS alert_type, branch_id, product_id AS subject_id, 'critical' AS severity,
+       CAST(order_qty AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS amount FROM low
+UNION ALL
+SELECT 'revenue_drop', branch_id, NULL, 'critical', (last - prev) / prev, NULL FROM l2
+WHERE prev > 0 AND (last - prev) / prev < -0.20
+UNION ALL
+SELECT 'pending_invoices', branch_id, NULL, 'medium', CAST(n AS DOUBLE), amt FROM pend"""

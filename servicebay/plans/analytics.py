@@ -610,3 +610,50 @@ SELECT customer_id, customer_name, recency_days, frequency, monetary, r AS r_sco
             WHEN r <= 2 AND f <= 2 THEN 'At risk' WHEN r <= 2 THEN 'Lost'
             WHEN r >= 3 AND f >= 2 THEN 'Active' ELSE 'Average' END AS segment
 FROM s"""
+
+ODOMETER_HISTOGRAM_SQL = """
+WITH v AS (SELECT odometer_km AS x FROM vehicles WHERE odometer_km IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 25 AS w FROM v),
+b AS (SELECT CASE WHEN s.w = 0 THEN 1 ELSE least(CAST(floor((x - s.lo) / s.w) AS INTEGER) + 1, 25) END
+             AS bin FROM v, s)
+SELECT CAST(r.i AS INTEGER) AS bin, s.lo + (r.i - 1) * s.w AS lower, s.lo + r.i * s.w AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = r.i) AS vehicles
+FROM range(1, 26) r(i), s WHERE s.lo IS NOT NULL"""
+
+PERIOD_COMPARISON_SQL = _sql(BASE_INVOICES_SQL, """,
+cur_p AS (SELECT * FROM base WHERE invoice_date BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'),
+prev_p AS (SELECT * FROM base WHERE invoice_date BETWEEN DATE '2024-12-31' AND DATE '2025-03-31')
+SELECT m, c, p, CASE WHEN p IS NULL OR p = 0 THEN NULL ELSE (c - p) / p * 100 END AS change_pct FROM (
+    SELECT 'revenue' AS m, coalesce((SELECT sum(total) FROM cur_p), 0) AS c,
+           coalesce((SELECT sum(total) FROM prev_p), 0) AS p
+    UNION ALL SELECT 'invoices', (SELECT count(*) FROM cur_p), (SELECT count(*) FROM prev_p)
+    UNION ALL SELECT 'avg_ticket', (SELECT avg(total) FROM cur_p), (SELECT avg(total) FROM prev_p)
+    UNION ALL SELECT 'active_customers', (SELECT count(DISTINCT customer_id) FROM cur_p),
+                     (SELECT count(DISTINCT customer_id) FROM prev_p))""")
+
+METRIC_CORRELATIONS_SQL = _sql(BASE_INVOICES_SQL, """,
+v AS (SELECT b.total, b.discount,
+             CAST(date_diff('day', c.registered_on, b.invoice_date) AS DOUBLE) AS tenure_days,
+             CAST(year(b.invoice_date) AS DOUBLE) AS year
+      FROM base b LEFT JOIN shop_customers c USING (customer_id)),
+l AS (SELECT unnest(['total', 'discount', 'tenure_days', 'year']) AS name)
+SELECT x.name AS var_x, y.name AS var_y,
+       round((SELECT corr(CASE x.name WHEN 'total' THEN total WHEN 'discount' THEN discount
+                                       WHEN 'tenure_days' THEN tenure_days ELSE year END,
+                          CASE y.name WHEN 'total' THEN total WHEN 'discount' THEN discount
+                                       WHEN 'tenure_days' THEN tenure_days ELSE year END)
+              FROM v), 3) AS correlation
+FROM l x, l y""")
+
+SERVICE_KPIS_SQL = f"""WITH {BASE_INVOICES_SQL}, lines AS (WITH {li.LINE_ITEMS_CLEAN_SQL})
+SELECT round(sum(subtotal), 2) AS service_revenue, count(DISTINCT invoice_id) AS invoices_with_services,
+       count(*) AS lines, round(sum(subtotal) / nullif(count(DISTINCT invoice_id), 0), 2)
+       AS revenue_per_invoice
+FROM lines"""
+
+TOP_VEHICLE_KPIS_SQL = f"""WITH top AS ({marts.VEHICLE_REVENUE_SQL}
+    ORDER BY revenue DESC NULLS LAST, invoices DESC, vehicle_id LIMIT 50)
+SELECT sum(revenue) AS revenue, sum(invoices) AS invoices, sum(revenue) / count(*) AS mean_revenue,
+       arg_min(vehicle_id, rk) AS best_vehicle_id, arg_min(plate, rk) AS best_plate
+FROM (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, invoices DESC, vehicle_id) AS rk
+      FROM top)"""

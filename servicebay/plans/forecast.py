@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from servicebay.context import Tables, job
 from servicebay.functions.columns import month_key, whole_number
+from servicebay.operators.invoices import BASE_INVOICES_SQL
 from servicebay.operators.line_items import kept_tokens
 from servicebay.plans.analytics import monthly_revenue_cumulative
 from servicebay.plans.models import registry
@@ -213,3 +214,40 @@ def revenue_holdout_metrics(t: Tables) -> DataFrame:
                  F.round(F.col(m), 2).alias("value"), F.col("test_rows"))
         for m in names])).alias("x")).select("x.*")
 
+
+
+# DuckDB SQL of the trend lines and their extension.
+_TREND_SQL = f"""{BASE_INVOICES_SQL},
+toks AS (SELECT invoice_date, unnest(list_filter(string_split(line_items, ';'),
+                                              lambda x: trim(x) <> '')) AS tok FROM base),
+parsed AS (
+    SELECT strftime(invoice_date, '%Y-%m') AS month,
+           CASE WHEN regexp_full_match(trim(split_part(tok, ':', 1)), '[+-]?[0-9]+')
+                THEN CAST(trim(split_part(tok, ':', 1)) AS BIGINT) END AS service_id,
+           CASE WHEN strpos(tok, ':') = 0 THEN 1
+                WHEN regexp_full_match(trim(split_part(tok, ':', 2)), '[+-]?[0-9]+')
+                THEN CAST(trim(split_part(tok, ':', 2)) AS BIGINT) END AS units
+    FROM toks
+),
+known AS (SELECT p.*, c.service_name FROM parsed p JOIN service_catalog c USING (service_id)
+          WHERE p.units IS NOT NULL),
+monthly AS (SELECT service_id, month, sum(units) AS units, count(*) AS lines,
+                   max(service_name) AS service FROM known GROUP BY 1, 2),
+indexed AS (SELECT *, row_number() OVER (PARTITION BY service_id ORDER BY month) - 1 AS t
+            FROM monthly),
+trend AS (SELECT service_id, max(service) AS service, CAST(count(*) AS INTEGER) AS months,
+                 sum(lines) AS lines, regr_slope(units, t) AS slope,
+                 regr_intercept(units, t) AS intercept, max(month) AS last_month
+          FROM indexed GROUP BY service_id)"""
+
+SERVICE_TREND_LINES_SQL = f"""WITH {_TREND_SQL}
+SELECT service_id, service, months, lines, slope, intercept FROM trend WHERE months >= 5"""
+
+SERVICE_DEMAND_FORECAST_SQL = f"""WITH {_TREND_SQL},
+top AS (SELECT * FROM trend ORDER BY lines DESC, service_id LIMIT 8)
+SELECT service_id, service,
+       strftime(CAST(last_month || '-01' AS DATE) + to_months(CAST(s.i AS INTEGER)), '%Y-%m') AS month,
+       CAST(s.i AS INTEGER) AS step,
+       round(greatest(0, intercept + slope * (months - 1 + s.i)), 1) AS predicted_units,
+       round(slope, 2) AS trend
+FROM top CROSS JOIN range(1, 7) s(i) WHERE months >= 5"""

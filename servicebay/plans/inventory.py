@@ -100,7 +100,7 @@ cd AS (SELECT branch_id, category, sum(quantity) AS units, sum(subtotal) AS reve
 
 CATEGORY_DEMAND_SQL = f"WITH {_CATEGORISED_SQL}\nSELECT * FROM cd"
 
-REPLENISHMENT_PLAN_SQL = f"""WITH {_CATEGORISED_SQL},
+REPLENISHMENT_CTES_SQL = f"""{_CATEGORISED_SQL},
 s AS (SELECT product_id, branch_id, category, unit_price, coalesce(stock_min, 0) AS mn,
              coalesce(stock_on_hand, 0) AS stock, coalesce(unit_cost, 0.0) AS cost
       FROM stock_products),
@@ -108,7 +108,9 @@ wsum AS (SELECT branch_id, category, sum(mn + 1) AS ws FROM s WHERE category IS
          GROUP BY 1, 2),
 d AS (SELECT s.*, coalesce(cd.monthly_demand * (s.mn + 1) / wsum.ws, 0.0) AS demand
       FROM s LEFT JOIN wsum USING (branch_id, category) LEFT JOIN cd USING (branch_id, category)),
-t AS (SELECT *, mn + greatest(demand, 0) * 1.5 * 1.2 AS target FROM d)
+t AS (SELECT *, mn + greatest(demand, 0) * 1.5 * 1.2 AS target FROM d)"""
+
+REPLENISHMENT_SELECT_SQL = """
 SELECT product_id, branch_id, category, CAST(stock AS INTEGER) AS stock, round(demand, 2) AS demand,
        round(target, 1) AS target,
        round(least(CASE WHEN demand > 0 THEN stock / demand WHEN stock > 0 THEN 999.0 ELSE 0.0 END,
@@ -117,3 +119,5 @@ SELECT product_id, branch_id, category, CAST(stock AS INTEGER) AS stock, round(d
        CASE WHEN stock <= mn THEN 'Reorder' WHEN stock < target THEN 'Watch' ELSE 'Enough' END AS action,
        round(stock * cost, 2) AS stock_value, round(unit_price - cost, 2) AS unit_margin
 FROM t"""
+
+REPLENISHMENT_PLAN_SQL = f"WITH {REPLENISHMENT_CTES_SQL}\n{REPLENISHMENT_SELECT_SQL}"
