@@ -101,10 +101,16 @@ def forecast_pivot(t: Tables, horizon: int = HORIZON) -> DataFrame:
 
 # ------------------------------------------------------------ revenue model
 
+def revenue_series(t: Tables) -> DataFrame:
+    """Monthly revenue entries per branch; a month whose totals are all unknown counts 0."""
+    return (monthly_revenue_cumulative(t)
+            .select("branch_id", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+
+
 def revenue_panel(t: Tables) -> DataFrame:
     """Feature rows of every branch series with its three lags and split flag."""
     def build():
-        series = monthly_revenue_cumulative(t).select("branch_id", "month", "revenue")
+        series = revenue_series(t)
         w = Window.partitionBy("branch_id").orderBy("month")
         feats = (series
                  .withColumn("month_num", F.substring("month", 6, 2).cast("double"))
@@ -156,7 +162,7 @@ def revenue_forecast(t: Tables, horizon: int = HORIZON) -> DataFrame:
     sigma = (model.transform(train)
              .groupBy("branch_id")
              .agg(F.stddev_pop(F.col("revenue") - F.col("prediction")).alias("s")))
-    series = monthly_revenue_cumulative(t).select("branch_id", "month", "revenue")
+    series = revenue_series(t)
     newest = Window.partitionBy("branch_id").orderBy(F.col("month").desc())
     last3 = (series.withColumn("_k", F.row_number().over(newest)).where(F.col("_k") <= 3)
              .groupBy("branch_id")
