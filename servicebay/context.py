@@ -10,11 +10,13 @@ items), so a composite job reuses one plan per input instead of rebuilding it.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.sources.raw import read_raw
@@ -65,6 +67,23 @@ class Tables:
             self._derived[key] = build()
         return self._derived[key]
 
+    @contextlib.contextmanager
+    def shared(self) -> Iterator[Tables]:
+        """Keep current and base invoices materialised while a job runs many actions.
+
+        Jobs that write or count many outputs inside themselves use this so the
+        feed is collapsed once, not once per output; the cache is released when
+        the job's own actions are done.
+        """
+        frames = [self.current, self.base]
+        for df in frames:
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield self
+        finally:
+            for df in frames:
+                df.unpersist()
+
     # Shortcuts for the raw tables.
     @property
     def branches(self) -> DataFrame:

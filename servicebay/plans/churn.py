@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from servicebay.context import Tables, job
 from servicebay.operators.ranking import global_rank
 from servicebay.plans import marts
-from servicebay.plans.forecast import revenue_holdout_metrics
+from servicebay.plans.forecast import revenue_holdout_metrics, training_partitions
 from servicebay.plans.models import registry
 from servicebay.plans.recommend import maintenance_due, spend_percentile
 
@@ -73,8 +73,11 @@ def churn_fit(t: Tables) -> dict:
             rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w",
                                         numTrees=200, seed=42)
             pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), rf])
-            model = pipe.fit(train.withColumn("w", weights))
-            reg.save("churn_rf", t.data_dir, model, n, {"trees": 200})
+            rows = train.withColumn("w", weights).coalesce(training_partitions(n))
+            path = reg.save("churn_rf", t.data_dir, pipe.fit(rows), n, {"trees": 200})
+            # Score with the stored model: a freshly fitted forest keeps a
+            # training summary bound to the session, which cannot ship to tasks.
+            model = PipelineModel.load(path)
         return {"model": model, "n": n, "reused": reused}
     return t.memo("churn_fit", build)
 

@@ -10,7 +10,7 @@ one step long.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -101,6 +101,12 @@ def forecast_pivot(t: Tables, horizon: int = HORIZON) -> DataFrame:
 
 # ------------------------------------------------------------ revenue model
 
+def training_partitions(rows: int, rows_per_partition: int = 100_000) -> int:
+    """Partitions for a training set: boosting runs several jobs per round, so a
+    small set on many partitions pays task overhead hundreds of times."""
+    return max(1, -(-rows // rows_per_partition))
+
+
 def revenue_series(t: Tables) -> DataFrame:
     """Monthly revenue entries per branch; a month whose totals are all unknown counts 0."""
     return (monthly_revenue_cumulative(t)
@@ -135,16 +141,18 @@ def revenue_fit(t: Tables) -> dict:
         panel = revenue_panel(t)
         train = panel.where(~F.col("held_out")).persist()
         n = train.count()
+        fit_rows = train.coalesce(training_partitions(n))
         reg = registry(t)
         model = reg.load_fresh("revenue_gbt", t.data_dir, n)
         reused = model is not None
         if model is None and n > 0:
             gbt = GBTRegressor(featuresCol="features", labelCol="revenue", maxIter=200,
-                               maxDepth=3, stepSize=0.1, seed=42)
+                               maxDepth=3, stepSize=0.1, seed=42, cacheNodeIds=True)
             pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                                     gbt])
-            model = pipe.fit(train)
-            reg.save("revenue_gbt", t.data_dir, model, n, {"trees": 200, "depth": 3})
+            path = reg.save("revenue_gbt", t.data_dir, pipe.fit(fit_rows), n,
+                            {"trees": 200, "depth": 3})
+            model = PipelineModel.load(path)
         return {"model": model, "train": train, "n": n, "reused": reused}
     return t.memo("revenue_fit", build)
 

@@ -143,9 +143,11 @@ def report_bundle(t: Tables, report: str = "executive", branch_id: int | None =
     Each section's rows are counted by Spark; the section tables themselves
     come from ``report_tables``.
     """
-    rows = []
-    for i, (name, df) in enumerate(report_tables(t, report, branch_id).items(), start=1):
-        rows.append((report, branch_id, i, name, df.count(), ",".join(df.columns)))
-    return t.spark.createDataFrame(
-        rows, "report string, branch_id int, section_order int, section string, rows bigint, "
-              "columns string")
+    scope = t.for_branch(branch_id) if branch_id is not None else t
+    with scope.shared():
+        rows = []
+        for i, (name, df) in enumerate(report_tables(scope, report).items(), start=1):
+            rows.append((report, branch_id, i, name, df.count(), ",".join(df.columns)))
+        return t.spark.createDataFrame(
+            rows, "report string, branch_id int, section_order int, section string, rows bigint, "
+                  "columns string")
