@@ -43,30 +43,50 @@ def _distinct_count(df: DataFrame, keys: list[str], value: str, alias: str) -> D
 
 @job
 def global_kpis(t: Tables) -> DataFrame:
-    """Headline KPIs per branch."""
-    base = t.base
-    main = (base.groupBy("branch_id")
-            .agg(F.round(F.sum("total"), 2).alias("revenue"),
-                 F.count(F.lit(1)).alias("invoices"),
-                 F.round(F.avg("total"), 2).alias("avg_ticket"),
-                 F.round(F.sum("discount"), 2).alias("discounts")))
-    per_customer = (base.groupBy("branch_id", "customer_id")
-                    .agg(F.coalesce(F.sum("total"), F.lit(0.0)).alias("spend")))
-    customers = (per_customer.groupBy("branch_id")
-                 .agg(F.count(F.lit(1)).alias("active_customers"),
-                      F.round(F.avg("spend"), 2).alias("mean_customer_value")))
-    vehicles = _distinct_count(base, ["branch_id"], "vehicle_id", "vehicles_served")
-    tokens = (base.select("branch_id",
-                          F.explode(F.split(F.col("line_items"), ";")).alias("tok"))
-              .select("branch_id", F.trim(F.split(F.col("tok"), ":")[0]).alias("svc"))
-              .where(F.col("svc") != ""))
-    services = _distinct_count(tokens, ["branch_id"], "svc", "distinct_services")
-    return (main.join(customers, "branch_id", "left").join(vehicles, "branch_id", "left")
-            .join(services, "branch_id", "left")
-            .select("branch_id", "revenue", "invoices", "avg_ticket", "active_customers",
-                    F.coalesce("vehicles_served", F.lit(0)).alias("vehicles_served"),
-                    F.coalesce("distinct_services", F.lit(0)).alias("distinct_services"),
-                    "discounts", "mean_customer_value"))
+    """Headline KPIs per branch, in one pass over the base invoices.
+
+    Each invoice becomes items keyed by kind: one customer item carrying its
+    total and discount, one vehicle item and one item per service token.  A
+    single aggregation per (branch, kind, key), partial before the shuffle,
+    yields per-customer spend and the distinct vehicles and services; a second
+    tiny aggregation folds them per branch.  The feed is scanned and collapsed
+    once, whatever the number of KPIs.
+    """
+    svc = F.filter(F.transform(F.split(F.col("line_items"), ";"),
+                               lambda tok: F.trim(F.split(tok, ":")[0])),
+                   lambda x: x != F.lit(""))
+    null_d = F.lit(None).cast("double")
+
+    def item(kind, key, total, discount, n):
+        return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"),
+                        total.alias("total"), discount.alias("discount"), F.lit(n).alias("n"))
+
+    items = F.concat(
+        F.array(item("c", F.col("customer_id"), F.col("total"), F.col("discount"), 1),
+                item("v", F.col("vehicle_id"), null_d, null_d, 0)),
+        F.transform(F.coalesce(svc, F.array().cast("array<string>")),
+                    lambda x: item("s", x, null_d, null_d, 0)))
+    per_key = (t.base.select("branch_id", F.explode(items).alias("i"))
+               .select("branch_id", "i.*")
+               .groupBy("branch_id", "kind", "key")
+               .agg(F.sum("total").alias("s"), F.count("total").alias("nt"),
+                    F.sum("discount").alias("d"), F.sum("n").alias("cnt")))
+    c, v, sv = (F.col("kind") == "c"), (F.col("kind") == "v"), (F.col("kind") == "s")
+    per = (per_key.groupBy("branch_id")
+           .agg(F.sum(F.when(c, F.col("s"))).alias("rev"),
+                F.sum(F.when(c, F.col("cnt"))).alias("invoices"),
+                F.sum(F.when(c, F.col("nt"))).alias("nt"),
+                F.sum(F.when(c, F.col("d"))).alias("disc"),
+                F.count(F.when(c, 1)).alias("active_customers"),
+                F.avg(F.when(c, F.coalesce(F.col("s"), F.lit(0.0)))).alias("mcv"),
+                F.count(F.when(v & F.col("key").isNotNull(), 1)).alias("vehicles_served"),
+                F.count(F.when(sv, 1)).alias("distinct_services")))
+    return per.select("branch_id", F.round("rev", 2).alias("revenue"),
+                      F.col("invoices").cast("bigint").alias("invoices"),
+                      F.round(safe_div(F.col("rev"), F.col("nt")), 2).alias("avg_ticket"),
+                      "active_customers", "vehicles_served", "distinct_services",
+                      F.round("disc", 2).alias("discounts"),
+                      F.round("mcv", 2).alias("mean_customer_value"))
 
 
 GLOBAL_KPIS_SQL = _sql(BASE_INVOICES_SQL, """,

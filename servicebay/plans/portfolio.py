@@ -40,17 +40,29 @@ def window_rows(base: DataFrame) -> DataFrame:
 
 
 def _base_12m(t: Tables) -> DataFrame:
+    """One pass: customer and month items of the window rows, aggregated per key."""
     w = window_rows(t.base)
-    sums = (w.groupBy("branch_id")
-            .agg(F.max("max_date").alias("max_date"), F.sum("total").alias("revenue_12m"),
-                 F.avg("total").alias("avg_ticket")))
-    customers = (w.select("branch_id", "customer_id").distinct().groupBy("branch_id")
-                 .agg(F.count(F.lit(1)).alias("active_customers")))
-    months = (w.select("branch_id", month_key().alias("m")).distinct().groupBy("branch_id")
-              .agg(F.count(F.lit(1)).cast("int").alias("months_in_sample")))
-    return (sums.join(customers, "branch_id").join(months, "branch_id")
-            .select("branch_id", "max_date", "active_customers", "revenue_12m", "avg_ticket",
-                    "months_in_sample", F.month("max_date").alias("last_month")))
+    null_d = F.lit(None).cast("double")
+    items = F.array(
+        F.struct(F.lit("c").alias("kind"), F.col("customer_id").cast("string").alias("key"),
+                 F.col("total").alias("total")),
+        F.struct(F.lit("m").alias("kind"), month_key().alias("key"), null_d.alias("total")))
+    per_key = (w.select("branch_id", "max_date", F.explode(items).alias("i"))
+               .select("branch_id", "max_date", "i.*")
+               .groupBy("branch_id", "kind", "key")
+               .agg(F.max("max_date").alias("max_date"), F.sum("total").alias("s"),
+                    F.count("total").alias("nt")))
+    c = F.col("kind") == "c"
+    per = (per_key.groupBy("branch_id")
+           .agg(F.max("max_date").alias("max_date"),
+                F.count(F.when(c, 1)).alias("active_customers"),
+                F.sum(F.when(c, F.col("s"))).alias("revenue_12m"),
+                F.sum(F.when(c, F.col("nt"))).alias("_nt"),
+                F.count(F.when(~c, 1)).cast("int").alias("months_in_sample")))
+    return per.select("branch_id", "max_date", "active_customers", "revenue_12m",
+                      F.try_divide(F.col("revenue_12m"), F.nullif(F.col("_nt"), F.lit(0))
+                                   ).alias("avg_ticket"),
+                      "months_in_sample", F.month("max_date").alias("last_month"))
 
 
 @job
