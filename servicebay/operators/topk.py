@@ -15,9 +15,15 @@ from pyspark.sql import functions as F
 
 
 def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int, *,
-                    unique_col: str, rank_col: str = "rank", salt_buckets: int = 16
+                    unique_col: str, rank_col: str = "rank", salt_buckets: int | None = None
                     ) -> DataFrame:
-    """Rows ranked 1..k within each ``keys`` group under ``order`` (total order)."""
+    """Rows ranked 1..k within each ``keys`` group under ``order`` (total order).
+
+    ``salt_buckets`` defaults to the session's shuffle partition count, so a hot
+    group is spread over as many tasks as the cluster runs in a stage.
+    """
+    if salt_buckets is None:
+        salt_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(unique_col)), F.lit(salt_buckets)))
     first = Window.partitionBy(*keys, "_salt").orderBy(*order)
     survivors = (salted.withColumn("_r", F.row_number().over(first))

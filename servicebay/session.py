@@ -24,13 +24,33 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: ~256 MB input
+# splits and shuffle partitions, many initial shuffle partitions that adaptive
+# execution coalesces, skew splitting from 512 MB, and the RocksDB state store
+# for the streaming dedupe state.  Tune per cluster.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "servicebay",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+                  conf: dict[str, str] | None = None, *, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``cluster=True`` adds ``CLUSTER_CONF`` (explicit ``conf`` still wins).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
