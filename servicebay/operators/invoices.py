@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from servicebay.functions.columns import norm_status, not_cancelled
+from servicebay.functions.columns import not_cancelled
 
 FEED_COLUMNS = [
     "invoice_id", "branch_id", "customer_id", "vehicle_id", "invoice_date", "total",
@@ -61,10 +61,6 @@ def base_invoices(current: DataFrame, customers: DataFrame, vehicles: DataFrame)
             .select(*FEED_COLUMNS))
 
 
-def with_status_norm(df: DataFrame) -> DataFrame:
-    return df.withColumn("status", norm_status("status"))
-
-
 # The same definitions in plain SQL over the raw tables, used as independent
 # checks of the jobs built on them.
 CURRENT_INVOICES_SQL = """

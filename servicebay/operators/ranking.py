@@ -63,3 +63,46 @@ def quartile_from_rank(rank_no: Column, total: Column) -> Column:
     """
     k = F.greatest(F.lit(1), F.ceil((rank_no - 1) * 4 / (total - 1)))
     return F.when(total >= 2, k).otherwise(F.lit(0)).cast("int")
+
+
+def lag_within_groups(df: DataFrame, group: list[str], order: list[Column], value: str,
+                      *, out_col: str = "prev_value", num_partitions: int | None = None
+                      ) -> DataFrame:
+    """``lag(value)`` over ``partition by group order by order`` without hot-group tasks.
+
+    Rows are range-partitioned on (group, order) - ``order`` must end with a
+    unique column - so one group may span several partitions.  The lag is
+    taken inside (partition, group) segments; a segment's first row takes the
+    last row of the nearest earlier non-empty partition when that row belongs
+    to the same group.  The per-partition last rows form a table of at most
+    ``num_partitions`` rows, broadcast by construction.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = _partitions(df, num_partitions)
+    keys = [F.col(g) for g in group]
+    placed = (df.repartitionByRange(n_parts, *keys, *order)
+              .sortWithinPartitions(*keys, *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    segment = Window.partitionBy("_pid", *group).orderBy("_mid")
+    inside = placed.withColumn(out_col, F.lag(value).over(segment)) \
+        .withColumn("_first", F.row_number().over(segment) == 1)
+    tail = (placed.groupBy("_pid")
+            .agg(F.max_by(F.struct(*[F.col(g) for g in group], F.col(value).alias("_v")),
+                          "_mid").alias("_last")))
+    # One row per partition id, empty ones included: the last row of the
+    # nearest earlier non-empty partition (a window over n_parts rows).
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = spark.range(n_parts).select(F.col("id").cast("int").alias("_pid"))
+    full = (parts.join(F.broadcast(tail), "_pid", "left")
+            .select("_pid", F.last("_last", ignorenulls=True).over(earlier).alias("_prev")))
+    same = None
+    for g in group:
+        cond = F.col(f"_prev.{g}").eqNullSafe(F.col(g))
+        same = cond if same is None else same & cond
+    fixed = (inside.join(F.broadcast(full), "_pid", "left")
+             .withColumn(out_col, F.when(F.col("_first") & same, F.col("_prev._v"))
+                         .when(F.col("_first"), F.lit(None)).otherwise(F.col(out_col))))
+    return fixed.drop("_pid", "_mid", "_first", "_prev")

@@ -25,7 +25,6 @@ from servicebay.plans.inventory import (
 LOW_STOCK_PER_BRANCH = 10
 DROP_THRESHOLD = -0.20
 PENDING_DAYS = 60
-ALERT_COLUMNS = ["alert_type", "branch_id", "subject_id", "severity", "value", "amount"]
 
 
 def _shape(df: DataFrame, alert_type: str, severity: str, subject=None, value=None,

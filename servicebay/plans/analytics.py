@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicebay.context import DEFAULT_AS_OF, Tables, job
-from servicebay.functions.columns import month_key, norm_status, safe_div, whole_number
+from servicebay.functions.columns import month_key, norm_status, safe_div
 from servicebay.operators import line_items as li
 from servicebay.operators.invoices import BASE_INVOICES_SQL, CURRENT_INVOICES_SQL
 from servicebay.operators.ranking import global_rank, quartile_from_rank
@@ -677,3 +677,27 @@ SELECT sum(revenue) AS revenue, sum(invoices) AS invoices, sum(revenue) / count(
        arg_min(vehicle_id, rk) AS best_vehicle_id, arg_min(plate, rk) AS best_plate
 FROM (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, invoices DESC, vehicle_id) AS rk
       FROM top)"""
+
+
+@job
+def visit_intervals(t: Tables) -> DataFrame:
+    """Per base invoice, the customer's previous visit and the days since it.
+
+    Visits are ordered by (invoice_date, invoice_id) within each customer.
+    The lag runs on range partitions of (customer, date, id), so a customer
+    with a large share of all invoices is spread over many tasks.
+    """
+    from servicebay.operators.ranking import lag_within_groups
+    rows = t.base.select("invoice_id", "customer_id", "invoice_date")
+    lagged = lag_within_groups(rows, ["customer_id"], [F.col("invoice_date"), F.col("invoice_id")],
+                               "invoice_date", out_col="prev_visit")
+    return lagged.select("invoice_id", "customer_id", "invoice_date", "prev_visit",
+                         F.datediff("invoice_date", "prev_visit").alias("days_since_prev"))
+
+
+VISIT_INTERVALS_SQL = _sql(BASE_INVOICES_SQL, """
+SELECT invoice_id, customer_id, invoice_date,
+       lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date, invoice_id) AS prev_visit,
+       CAST(date_diff('day', lag(invoice_date) OVER (PARTITION BY customer_id
+            ORDER BY invoice_date, invoice_id), invoice_date) AS INTEGER) AS days_since_prev
+FROM base""")

@@ -9,8 +9,6 @@ aggregate.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -198,7 +196,3 @@ def action_queue_kpis(t: Tables, n: int = 25) -> DataFrame:
                 ).alias("retention_and_preventive"),
         F.avg("churn_probability").alias("mean_churn_probability"))
 
-
-def test_rows_for(n: int) -> int:
-    """Size of the id-ordered test split for n customers."""
-    return math.ceil(n * TEST_SHARE)

@@ -17,7 +17,6 @@ from servicebay.plans.analytics import monthly_series, rfm_scored
 from servicebay.plans.recommend import maintenance_due
 
 MAX_CARDS = 6
-CARD_SCHEMA = "ord int, kind string, tone string, title string, value double, detail string"
 
 
 def _card(df: DataFrame, ord_: int, kind: str, tone, title: str, value, detail) -> DataFrame:

@@ -66,3 +66,9 @@ def test_approx_within_bounds(spark, odd_dir):
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= max(2 if n < 40 else 0, 0.05 * n)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_visit_intervals(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    check_against_sql(a.visit_intervals(spark, data_dir), data_dir, a.VISIT_INTERVALS_SQL)

@@ -40,3 +40,23 @@ def test_top_k_per_group_matches_brute_force(spark):
     def key(r):
         return r["g"], r["rank"], r["uid"]
     assert sorted(map(key, got.collect())) == sorted(map(key, brute.collect()))
+
+
+def test_lag_within_groups_matches_window(spark):
+    from servicebay.operators.ranking import lag_within_groups
+    df = _skewed(spark)
+    got = lag_within_groups(df, ["g"], [F.col("v"), F.col("uid")], "uid", out_col="prev",
+                            num_partitions=9)
+    brute = df.withColumn("prev", F.lag("uid").over(Window.partitionBy("g").orderBy("v", "uid")))
+    assert sorted(map(tuple, got.select("uid", "prev").collect())) == \
+        sorted(map(tuple, brute.select("uid", "prev").collect()))
+
+
+def test_lag_within_groups_with_empty_partitions(spark):
+    from servicebay.operators.ranking import lag_within_groups
+    # Made-up rows: far fewer rows than partitions, so some partitions stay empty.
+    df = spark.createDataFrame([(1, 1, 10), (2, 1, 11), (3, 2, 5), (4, 1, 12)],
+                               "uid long, g int, v int")
+    got = lag_within_groups(df, ["g"], [F.col("v"), F.col("uid")], "v", out_col="prev",
+                            num_partitions=16)
+    assert {r["uid"]: r["prev"] for r in got.collect()} == {1: None, 2: 10, 3: None, 4: 11}
