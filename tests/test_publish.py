@@ -89,3 +89,20 @@ def test_source_sync_isolates_failures(spark, small_dir):
     assert rows["files_branches"]["rows"] == 40 and set(datasets) == {"branches", "service_catalog"}
     _, again = publish.sync_sources(t, publish.folder_sources(small_dir)[:1], loaded=datasets)
     assert again.first()["action"] == "kept"
+
+
+def test_snapshot_sources_and_refresh(spark, small_dir):
+    from servicebay.plans import marts
+    lake = tempfile.mkdtemp(prefix="lake-")
+    t = Tables(spark, small_dir, lake=lake)
+    publish.snapshot_export(t, snapshot_date=dt.date(2025, 3, 1))
+    sources = publish.snapshot_sources(t, dt.date(2025, 3, 1))
+    assert len(sources) == 9
+    datasets, summary = publish.sync_sources(t, sources)
+    assert datasets["vehicles"].count() == t.vehicles.count()
+    assert all(r["ok"] for r in summary.collect())
+    first, sig = publish.refresh_if_changed(t, "marts/monthly_revenue", marts.monthly_revenue,
+                                            ["invoices"])
+    again, sig2 = publish.refresh_if_changed(t, "marts/monthly_revenue", marts.monthly_revenue,
+                                             ["invoices"])
+    assert first and not again and sig == sig2
