@@ -270,7 +270,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"node": batch["node"], "bag": [
                 np.concatenate([k, c.astype(np.uint64)]).tobytes() for k, c in map(shingles, batch["text"])]})
 
-    nodes = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+    # Texts are joined by shuffle whatever the number of candidates, so the plan stays the same as data grows.
+    nodes = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct().hint("merge")
     # One row of each text: the one with the smallest doc_id, repeated rows folded after.
     bags = stored(keyed.join(nodes, "node", "left_semi").select("node", "text").mapInPandas(bag, "node long, bag binary")
                   .groupBy("node").agg(F.max("bag").alias("bag")), "bags")
