@@ -31,7 +31,7 @@ from servicebay.llm.storage import stored
 WORDS, SIMILAR = 5, 0.8
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
-NEIGHBOURS = 4
+NEIGHBOURS = 3
 #: Pairs whose signatures agree less are 0.8 alike with a chance under one in a thousand.
 LEAST_AGREEMENT = 0.68
 
