@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE = 6000
+SAMPLE = 3000
 ROUNDS, EXCHANGED = 3, 0.1
 KEEP_FROM = 0.1  # a document goes only when the model is nine parts in ten sure
 CLASSES = 32
@@ -72,7 +72,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int
     """Weights (intercept last) of a class-balanced logistic regression, by accelerated gradient."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     share = np.where(y > 0, 0.5 / max(1, y.sum()), 0.5 / max(1, len(y) - y.sum())).astype(np.float32)
-    rate = 4.0 / max(1e-6, float(np.linalg.norm(x * np.sqrt(share)[:, None], 2) ** 2))
+    top = np.ones(x.shape[1], np.float32)  # largest curvature by power iteration, with a margin
+    for _ in range(20):
+        top = x.T @ (share * (x @ top)) / np.linalg.norm(top)
+    rate = 3.6 / max(1e-6, float(np.linalg.norm(top)))
     w, ahead = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         slope = x.T @ (share * (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y)) + penalty * ahead
