@@ -119,8 +119,8 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            part = batch.iloc[at:at + 500]
+        for at in range(0, len(batch), 250):
+            part = batch.iloc[at:at + 250]
             bags = [shingles(t) for t in part["text"]]
             full = np.flatnonzero([len(k) > 0 for k, _ in bags])
             found = [b""] * len(part)
