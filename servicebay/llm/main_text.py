@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.llm.storage import stored
+
 MIN_CONTEXTS = 5
 
 TOKEN = re.compile(
@@ -156,8 +158,8 @@ def extract_main_text(pages: DataFrame, min_contexts: int = MIN_CONTEXTS) -> Dat
                                 "context": [p.context() for p in parsed],
                                 "subtrees": [list(set(p.subtrees().values())) for p in parsed]})
 
-    subtrees = (keyed.select("page_key", host.alias("host"), "html")
-                .mapInPandas(hashed, "page_key long, host string, context long, subtrees array<long>")
+    subtrees = (stored(keyed.select("page_key", host.alias("host"), "html")
+                       .mapInPandas(hashed, "page_key long, host string, context long, subtrees array<long>"), "subtrees")
                 .select("page_key", "host", "context", F.explode("subtrees").alias("subtree")))
     template = (subtrees.select("host", "subtree", "context").distinct().groupBy("host", "subtree")
                 .agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") >= min_contexts))
