@@ -75,7 +75,7 @@ def line_items_view(current: DataFrame, catalog: DataFrame) -> DataFrame:
                 (F.col("p0") + 1).cast("int").alias("pos"),
                 "invoice_date", "customer_id", "vehicle_id", "status", "service_token",
                 "service_id", "branch_id",
-                F.round(F.col("q_raw"), 0).cast("bigint").alias("quantity"),
+                F.round(F.col("q_raw"), 0).try_cast("bigint").alias("quantity"),
                 "subtotal",
                 F.coalesce(F.col("service_name"), F.col("service_token")).alias("service")))
 
@@ -116,8 +116,9 @@ def token_ids(df: DataFrame) -> DataFrame:
 
 
 def _quantity_text(q: Column) -> Column:
-    whole = q == F.floor(q)
-    return F.when(whole, F.floor(q).cast("bigint").cast("string")).otherwise(q.cast("string"))
+    """Shortest plain decimal text, never with an exponent."""
+    plain = q.try_cast("decimal(38,15)").cast("string")
+    return F.coalesce(F.regexp_replace(plain, r"\.?0+$", ""), q.cast("string"))
 
 
 def repack_line_items(facts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicebay.context import DEFAULT_AS_OF, Tables, job
@@ -305,7 +305,12 @@ def metric_correlations(t: Tables) -> DataFrame:
                  F.datediff("invoice_date", "registered_on").cast("double").alias("tenure_days"),
                  F.year("invoice_date").cast("double").alias("year")))
     names = ["total", "discount", "tenure_days", "year"]
-    aggs = [F.corr(x, y).alias(f"{x}|{y}") for x in names for y in names]
+    def pearson(x: str, y: str) -> Column:
+        both = F.col(x).isNotNull() & F.col(y).isNotNull()
+        a, b = F.when(both, F.col(x)), F.when(both, F.col(y))
+        return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+
+    aggs = [pearson(x, y).alias(f"{x}|{y}") for x in names for y in names]
     wide = v.agg(*aggs)
     stacked = wide.select(F.explode(F.array(*[
         F.struct(F.lit(x).alias("var_x"), F.lit(y).alias("var_y"), F.col(f"`{x}|{y}`").alias("c"))

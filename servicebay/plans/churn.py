@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from servicebay.context import Tables, job
 from servicebay.operators.ranking import global_rank
 from servicebay.plans import marts
-from servicebay.plans.forecast import revenue_holdout_metrics, training_partitions
+from servicebay.plans.forecast import revenue_holdout_metrics
 from servicebay.plans.models import registry
 from servicebay.plans.recommend import maintenance_due, spend_percentile
 
@@ -71,7 +71,7 @@ def churn_fit(t: Tables) -> dict:
             rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w",
                                         numTrees=200, seed=42)
             pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), rf])
-            rows = train.withColumn("w", weights).coalesce(training_partitions(n))
+            rows = train.withColumn("w", weights)
             path = reg.save("churn_rf", t.data_dir, pipe.fit(rows), n, {"trees": 200})
             # Score with the stored model: a freshly fitted forest keeps a
             # training summary bound to the session, which cannot ship to tasks.

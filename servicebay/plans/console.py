@@ -38,7 +38,8 @@ def run_sql(t: Tables, statement: str, args: dict[str, Any] | None = None) -> Da
     if not READ_ONLY.match(statement) or ";" in statement.strip().rstrip(";"):
         raise ValueError("only a single SELECT or WITH statement is allowed")
     register_views(t)
-    return t.spark.sql(statement, args=args or {})
+    # As a subquery only a query parses: WITH ... INSERT is a syntax error here.
+    return t.spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)", args=args or {})
 
 
 REVENUE_BY_MAKE_MONTH_STATEMENT = """

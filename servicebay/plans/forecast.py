@@ -101,12 +101,6 @@ def forecast_pivot(t: Tables, horizon: int = HORIZON) -> DataFrame:
 
 # ------------------------------------------------------------ revenue model
 
-def training_partitions(rows: int, rows_per_partition: int = 100_000) -> int:
-    """Partitions for a training set: boosting runs several jobs per round, so a
-    small set on many partitions pays task overhead hundreds of times."""
-    return max(1, -(-rows // rows_per_partition))
-
-
 def revenue_series(t: Tables) -> DataFrame:
     """Monthly revenue entries per branch; a month whose totals are all unknown counts 0."""
     return (monthly_revenue_cumulative(t)
@@ -125,8 +119,7 @@ def revenue_panel(t: Tables) -> DataFrame:
                  .withColumn("lag2", F.lag("revenue", 2).over(w))
                  .withColumn("lag3", F.lag("revenue", 3).over(w))
                  .withColumn("series_len", F.count(F.lit(1)).over(Window.partitionBy("branch_id"))))
-        usable = feats.where((F.col("series_len") >= MIN_SERIES_MONTHS) & F.col("lag3").isNotNull()
-                             & F.col("revenue").isNotNull())
+        usable = feats.where(F.col("lag3").isNotNull() & F.col("revenue").isNotNull())
         per = Window.partitionBy("branch_id")
         back = Window.partitionBy("branch_id").orderBy(F.col("month").desc())
         hold = F.ceil(F.count(F.lit(1)).over(per) * HOLDOUT_SHARE)
@@ -141,7 +134,6 @@ def revenue_fit(t: Tables) -> dict:
         panel = revenue_panel(t)
         train = panel.where(~F.col("held_out")).persist()
         n = train.count()
-        fit_rows = train.coalesce(training_partitions(n))
         reg = registry(t)
         model = reg.load_fresh("revenue_gbt", t.data_dir, n)
         reused = model is not None
@@ -150,7 +142,7 @@ def revenue_fit(t: Tables) -> dict:
                                maxDepth=3, stepSize=0.1, seed=42, cacheNodeIds=True)
             pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                                     gbt])
-            path = reg.save("revenue_gbt", t.data_dir, pipe.fit(fit_rows), n,
+            path = reg.save("revenue_gbt", t.data_dir, pipe.fit(train), n,
                             {"trees": 200, "depth": 3})
             model = PipelineModel.load(path)
         return {"model": model, "train": train, "n": n, "reused": reused}
@@ -178,7 +170,8 @@ def revenue_forecast(t: Tables, horizon: int = HORIZON) -> DataFrame:
                   F.max(F.when(F.col("_k") == 1, F.col("revenue"))).alias("lag1"),
                   F.max(F.when(F.col("_k") == 2, F.col("revenue"))).alias("lag2"),
                   F.max(F.when(F.col("_k") == 3, F.col("revenue"))).alias("lag3")))
-    eligible = revenue_panel(t).select("branch_id").distinct()
+    # Short series help to train the model but are too short to be continued.
+    eligible = revenue_panel(t).where(F.col("series_len") >= MIN_SERIES_MONTHS).select("branch_id").distinct()
     state = (last3.join(eligible, "branch_id")
              .withColumn("start", F.to_date(F.concat(F.col("last_month"), F.lit("-01"))))
              .checkpoint(eager=True))

@@ -31,8 +31,11 @@ def label_categories(labels: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def categorised_facts(t: Tables) -> DataFrame:
     def build():
-        facts = t.facts.where(F.col("invoice_date").isNotNull())
-        labels = facts.select("service").where(F.col("service").isNotNull()).distinct()
+        # One row per branch, service and day before the join on the few service labels.
+        facts = (t.facts.where(F.col("invoice_date").isNotNull() & F.col("service").isNotNull())
+                 .groupBy("branch_id", "service", "invoice_date")
+                 .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal")))
+        labels = facts.select("service").distinct()
         return facts.join(label_categories(labels, t.keywords), "service")
     return t.memo("categorised_facts", build)
 

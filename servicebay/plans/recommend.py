@@ -70,9 +70,10 @@ def reactivation_suggestions(t: Tables, n: int = 15) -> DataFrame:
 
 
 def _maintenance_due(t: Tables, as_of: dt.date) -> DataFrame:
-    facts = (t.facts.where(F.col("vehicle_id").isNotNull() & F.col("invoice_date").isNotNull())
-             .select("vehicle_id", "invoice_date", "service"))
-    labels = facts.select("service").where(F.col("service").isNotNull()).distinct()
+    # One row per vehicle and service before the join on the few service labels.
+    facts = (t.facts.where("vehicle_id is not null and invoice_date is not null and service is not null")
+             .groupBy("vehicle_id", "service").agg(F.max("invoice_date").alias("invoice_date")))
+    labels = facts.select("service").distinct()
     intervals = t.intervals.select("service_key", "interval_months")
     # Interval kinds in the order a never-serviced kind is most urgent: the
     # never-serviced urgency grows with the interval, so the first kind a
