@@ -225,15 +225,22 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def occurrences(text: str) -> np.ndarray:
+    """A text's bag as a set: one hash for each first, second, ... occurrence of a shingle.
+
+    The Jaccard similarity of two such sets is the weighted one of the bags.
+    """
+    keys, counts = shingles(text)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mixed(np.repeat(keys, counts) + nth.astype(np.uint64) * _STEP).view(np.int64)
+
+
 def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     """The pairs whose bags are at least SIMILAR alike."""
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        bag = lambda raw: np.split(np.frombuffer(raw, np.uint64), 2)
-        return pd.Series([weighted_jaccard(bag(x), bag(y)) >= SIMILAR for x, y in zip(a, b, strict=True)], dtype=bool)
-
     side = lambda name: bags.select(F.col("node").alias(name), F.col("bag").alias(f"bag_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(alike("bag_a", "bag_b")).select("a", "b")
+    shared = F.size(F.array_intersect("bag_a", "bag_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(shared >= SIMILAR * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -267,13 +274,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     def bag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "bag": [
-                np.concatenate([k, c.astype(np.uint64)]).tobytes() for k, c in map(shingles, batch["text"])]})
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                yield pd.DataFrame({"node": part["node"], "bag": list(map(occurrences, part["text"]))})
 
     # Texts are joined by shuffle whatever the number of candidates, so the plan stays the same as data grows.
     nodes = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct().hint("merge")
     # One row of each text: the one with the smallest doc_id, repeated rows folded after.
-    bags = stored(keyed.join(nodes, "node", "left_semi").select("node", "text").mapInPandas(bag, "node long, bag binary")
+    bags = stored(keyed.join(nodes, "node", "left_semi").select("node", "text").mapInPandas(bag, "node long, bag array<long>")
                   .groupBy("node").agg(F.max("bag").alias("bag")), "bags")
     # First each text's likeliest partner; then only pairs that would still join two classes.
     best = (likely.union(likely.select("b", "a", "agreement")).groupBy("a")
