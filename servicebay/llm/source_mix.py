@@ -8,6 +8,10 @@ number of words and the number of documents - so both totals stay exact until
 fewer documents are undecided than there are constraints; only those last few
 are rounded.
 
+A document that holds a large part of its piece's words is drawn before the
+movement starts, and the others' probabilities make up for it: rounding it at
+the end could miss the target by half its words.
+
 The movement runs in parallel over pieces of a source.  Each piece leaves at
 most two undecided documents, which meet in one small second pass per source.
 """
@@ -27,6 +31,8 @@ from servicebay.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
+#: Share of a piece's words from which a document is drawn first.
+LONG = 0.03
 
 
 def source_targets(sizes: DataFrame, total_share: float, most_repeats: float) -> DataFrame:
@@ -57,6 +63,27 @@ def source_targets(sizes: DataFrame, total_share: float, most_repeats: float) ->
                          F.least("most", F.coalesce(F.col("weight") * fixed, "most")).alias("target"))
 
 
+def draw_long(sizes: list[float], chance: float, seed: int) -> list[float]:
+    """Chances after drawing the long entries, each of which had ``chance``.
+
+    The rest share one new chance that keeps the sum weighted by size.  An
+    entry too long for the rest to make up for it stays undecided.  The mean
+    over seeds of each result is ``chance``.
+    """
+    draw, drawn = random.Random(seed), {}
+    rest = sum(sizes)
+    goal, least = chance * rest, LONG * rest
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        others = rest - sizes[i]
+        if sizes[i] <= least:
+            break
+        if sizes[i] <= goal <= others:
+            drawn[i] = float(draw.random() * rest < goal)
+            rest, goal = others, goal - drawn[i] * sizes[i]
+    shared = min(1.0, max(0.0, goal / rest)) if drawn else chance
+    return [drawn.get(i, shared) for i in range(len(sizes))]
+
+
 def cube_flight(sizes: list[float], chances: list[float], seed: int) -> list[float]:
     """Move ``chances`` to 0 or 1, keeping their sum and their sum weighted by size.
 
@@ -100,7 +127,10 @@ def _flight(final: bool):
         piece = piece.sort_values(["row_key", "size"], kind="stable")
         sizes, chances = piece["size"].astype(float).tolist(), piece["chance"].tolist()
         first = piece.iloc[0]
-        moved = cube_flight(sizes, chances, zlib.crc32(f"{first['source']}|{first['piece']}|{final}".encode()))
+        seed = zlib.crc32(f"{first['source']}|{first['piece']}|{final}".encode())
+        if not final and 0.0 < chances[0] < 1.0:  # a source's documents start with equal chances
+            chances = draw_long(sizes, chances[0], seed)
+        moved = cube_flight(sizes, chances, seed + 1)
         return piece.assign(chance=np.array(land(sizes, moved) if final else moved, float))
     return run
 

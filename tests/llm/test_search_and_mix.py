@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from servicebay.llm.source_mix import cube_flight, mix_sources, mixed_documents, source_targets
+from servicebay.llm.source_mix import cube_flight, draw_long, mix_sources, mixed_documents, source_targets
 from servicebay.llm.topk_search import integer_vectors, top_k
 
 
@@ -43,6 +43,15 @@ def test_flight_keeps_totals():
     assert abs(sum(s * x for s, x in zip(sizes, p, strict=True)) - 0.3 * sum(sizes)) < 1e-4
 
 
+def test_long_documents_are_drawn_first():
+    sizes = [900.0] + [float(x) for x in range(20, 120)]
+    drawn = np.array([draw_long(sizes, 0.4, seed) for seed in range(4000)])
+    assert set(drawn[:, 0]) == {0.0, 1.0}
+    assert np.allclose(drawn @ np.array(sizes), 0.4 * sum(sizes))
+    assert np.abs(drawn.mean(axis=0) - 0.4).max() < 0.03
+    assert draw_long([5000.0, 1.0, 2.0], 0.4, 1) == [0.4] * 3  # the others cannot make up for it
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, f"s{i % 3}" if i % 7 else None, i * 13 % 200) for i in range(3000)]
     df = spark.createDataFrame(rows, "row_key long, source string, size long")
