@@ -66,9 +66,10 @@ def source_targets(sizes: DataFrame, total_share: float, most_repeats: float) ->
 def draw_long(sizes: list[float], chance: float, seed: int) -> list[float]:
     """Chances after drawing the long entries, each of which had ``chance``.
 
-    The rest share one new chance that keeps the sum weighted by size.  An
-    entry too long for the rest to make up for it stays undecided.  The mean
-    over seeds of each result is ``chance``.
+    The rest share one new chance that keeps the sum weighted by size.  Where
+    only taking or only leaving an entry keeps that sum within reach, that is
+    done; where neither does, it stays undecided.  Otherwise the mean over
+    seeds of each result is ``chance``.
     """
     draw, drawn = random.Random(seed), {}
     rest = sum(sizes)
@@ -77,10 +78,11 @@ def draw_long(sizes: list[float], chance: float, seed: int) -> list[float]:
         others = rest - sizes[i]
         if sizes[i] <= least:
             break
-        if sizes[i] <= goal <= others:
-            drawn[i] = float(draw.random() * rest < goal)
+        can_take, can_leave = sizes[i] <= goal, goal <= others
+        if can_take or can_leave:
+            drawn[i] = float(can_take and (not can_leave or draw.random() * rest < goal))
             rest, goal = others, goal - drawn[i] * sizes[i]
-    shared = min(1.0, max(0.0, goal / rest)) if drawn else chance
+    shared = min(1.0, max(0.0, goal / rest)) if drawn and rest else chance
     return [drawn.get(i, shared) for i in range(len(sizes))]
 
 

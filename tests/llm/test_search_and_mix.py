@@ -50,6 +50,7 @@ def test_long_documents_are_drawn_first():
     assert np.allclose(drawn @ np.array(sizes), 0.4 * sum(sizes))
     assert np.abs(drawn.mean(axis=0) - 0.4).max() < 0.03
     assert draw_long([5000.0, 1.0, 2.0], 0.4, 1) == [0.4] * 3  # the others cannot make up for it
+    assert sum(draw_long([100.0, 100.0, 0.0], 0.5, 1)[:2]) == 1
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
