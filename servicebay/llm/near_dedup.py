@@ -9,9 +9,13 @@ width with a process each, so heavy shingles cost no more than a few light
 ones, and points are only drawn up to the time by which all slots are filled.
 
 Candidates share a band of slots.  Within a band's bucket, texts are sorted by
-the slots that follow and meet only their next neighbours in that order: pairs
-grow with the number of texts, never with the square of a bucket.  Bags of
-candidates are then compared exactly, and linked texts form classes.
+the slots that follow and first meet their next neighbours in that order.  Bags
+of candidates are then compared exactly, and linked texts form classes.
+
+Neighbours are all there is in a small bucket.  Where a larger one still holds
+several classes, as when different texts share a long passage, its texts are
+joined by their rarest shingles: two bags that are 0.8 alike must share one of
+those, while a passage that many texts have is too common to be among them.
 
 Equal texts are folded into one before all this, so thousands of exact copies
 cost as much as one.
@@ -34,6 +38,8 @@ SLOTS = BANDS * ROWS
 NEIGHBOURS = 3
 #: Pairs whose signatures agree less are 0.8 alike with a chance under one in a thousand.
 LEAST_AGREEMENT = 0.68
+#: Counters for how common a shingle is; several shingles share one.
+COUNTERS = 2**18
 
 _RANDOM = np.random.Generator(np.random.PCG64(5))
 _BYTE = _RANDOM.integers(0, 2**64, 256, np.uint64)
@@ -149,7 +155,11 @@ def _band_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of near rows in one bucket; the rows at a partition's ends come back for the next step."""
+    """Pairs of near rows in one bucket, without bucket and place.
+
+    Rows of buckets too large for all their rows to meet come back with their
+    bucket, the rows at a partition's ends with bucket and place.
+    """
     held, first = None, True
     empty = np.empty(0, np.int64)
     for batch in batches:
@@ -166,20 +176,27 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
         yield pd.DataFrame({"a": pairs[0], "b": pairs[1], "bucket": pd.NA, "place": pd.NA}) \
             .astype({"bucket": "Int64", "place": "Int64"})
+        far = NEIGHBOURS + 1
+        apart = np.flatnonzero(bucket[far:] == bucket[:-far]) if len(bucket) > far else empty
+        crowded = np.unique(apart[apart + far >= fresh][:, None] + np.arange(far + 1))
+        yield _bucket_rows(rows.iloc[crowded].assign(place=pd.NA))
         if first and len(batch):
-            yield _end_rows(rows.iloc[:NEIGHBOURS])
+            yield _bucket_rows(rows.iloc[:far])
             first = False
-        held = rows.iloc[-NEIGHBOURS:]
+        held = rows.iloc[-far:]
     if held is not None:
-        yield _end_rows(held)
+        yield _bucket_rows(held)
 
 
-def _end_rows(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"a": rows["node"], "b": rows["node"], "bucket": rows["bucket"], "place": rows["place"]})
+def _bucket_rows(rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"a": rows["node"], "b": rows["node"], "bucket": rows["bucket"], "place": rows["place"]}) \
+        .astype({"bucket": "Int64", "place": "Int64"})
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of nodes that are near each other in a band's bucket.
+def candidate_pairs(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a < b) of nodes that are near each other in a band's bucket, and crowded buckets.
+
+    The second table (node, bucket) has the buckets in which not all nodes met.
 
     Buckets are sorted across partitions, so a bucket of any size spreads over
     many tasks.  Rows at the partitions' ends (a few per partition) meet in a
@@ -190,10 +207,13 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     found = stored(rows.repartitionByRange(parts, "bucket", "place", "node")
                    .sortWithinPartitions("bucket", "place", "node")
                    .mapInPandas(_neighbours, "a long, b long, bucket long, place long"), "neighbours")
-    ends = (found.where("bucket is not null").select("bucket", "place", F.col("a").alias("node"))
+    # A partition of few rows gives them as its first and as its last ones.
+    ends = (found.where("place is not null").select("bucket", "place", F.col("a").alias("node")).distinct()
             .coalesce(1).sortWithinPartitions("bucket", "place", "node")
             .mapInPandas(_neighbours, "a long, b long, bucket long, place long"))
-    return found.union(ends).where("bucket is null and a < b").select("a", "b").distinct()
+    every = found.union(stored(ends, "ends"))
+    return (every.where("bucket is null and a < b").select("a", "b").distinct(),
+            every.where("bucket is not null and place is null").select(F.col("a").alias("node"), "bucket").distinct())
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -243,6 +263,45 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
             .where(shared >= SIMILAR * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b"))
 
 
+def _rarest_shared(texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different roots that can be SIMILAR alike, from ``texts`` (node, root, bag).
+
+    With shingles in one order for all bags, two bags that are alike share one
+    among the first few of each, and enough shingles are left from there on.
+    This holds for any order; the rarest first gives the fewest pairs.
+    """
+    counted = (texts.select(F.explode("bag").alias("shingle")).groupBy(F.pmod("shingle", F.lit(COUNTERS)).alias("counter"))
+               .count().toPandas())
+    common = np.zeros(COUNTERS, np.int64)
+    common[counted["counter"].to_numpy(np.int64)] = counted["count"]
+    # Shared shingles that two bags need, as a part of both sizes together.
+    needed = SIMILAR / (1 + SIMILAR)
+
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                size = part["bag"].map(len).to_numpy(np.int64)
+                first = size - np.ceil(SIMILAR * size - 1e-6).astype(np.int64) + 1
+                shingle = [bag[np.lexsort((bag, common[bag % COUNTERS]))[:n]]
+                           for bag, n in zip(part["bag"], first, strict=True)]
+                yield pd.DataFrame({"shingle": np.concatenate(shingle), "node": np.repeat(part["node"].to_numpy(), first),
+                                    "root": np.repeat(part["root"].to_numpy(), first), "size": np.repeat(size, first),
+                                    "place": np.concatenate([np.arange(n) for n in first])})
+
+    rows = stored(texts.select("node", "root", "bag")
+                  .mapInPandas(rarest, "shingle long, node long, root long, size long, place long"), "rarest")
+    side = lambda name: rows.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns[1:]])
+    # The smaller bag of a pair needs more of its shingles shared, so fewer of its first ones can be the rarest.
+    smaller = side("a").where(F.col("size_a") - F.col("place_a") >= 2 * needed * F.col("size_a") - 1e-6)
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    return (smaller.join(side("b"), "shingle")
+            .where((F.col("root_a") != F.col("root_b"))
+                   & (F.struct("size_a", "node_a") < F.struct("size_b", "node_b"))
+                   & (left >= needed * (F.col("size_a") + F.col("size_b")) - 1e-6))
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, node, class_id, class_size.
 
@@ -258,7 +317,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                     .withColumn("doc_id", F.col("doc_id").cast("long")), "signatures")
     texts = stored(signed.groupBy("node").agg(F.max("signature").alias("signature")).where("signature != x''"),
                    "texts")
-    pairs = candidate_pairs(texts)
+    pairs, crowded = candidate_pairs(texts)
 
     @F.pandas_udf("double")
     def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -279,7 +338,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"node": part["node"], "bag": list(map(occurrences, part["text"]))})
 
     # Texts are joined by shuffle whatever the number of candidates, so the plan stays the same as data grows.
-    nodes = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct().hint("merge")
+    nodes = likely.select(F.col("a").alias("node")).union(likely.select("b")).union(crowded.select("node")) \
+        .distinct().hint("merge")
     # One row of each text: the one with the smallest doc_id, repeated rows folded after.
     bags = stored(keyed.join(nodes, "node", "left_semi").select("node", "text").mapInPandas(bag, "node long, bag array<long>")
                   .groupBy("node").agg(F.max("bag").alias("bag")), "bags")
@@ -293,7 +353,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     apart = (likely.select("a", "b").join(best, ["a", "b"], "left_anti")
              .join(root("a"), "a", "left").join(root("b"), "b", "left")
              .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    roots = components(links.union(_verified(apart, bags)))
+    links = stored(links.union(_verified(apart, bags)), "links")
+    roots = components(links)
+    # Classes are whole but for texts that never met: those of crowded buckets with more than one class.
+    rooted = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unmet = rooted.join(several, "bucket", "left_semi").select("node", "root").distinct()
+    more = _rarest_shared(stored(bags.join(unmet, "node"), "unmet"))
+    roots = components(links.union(_verified(more, bags)))
     classed = stored(signed.select("doc_id", "node").join(roots, "node", "left")
                      .withColumn("root", F.coalesce("root", "node")), "classes")
     sizes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))

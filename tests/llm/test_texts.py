@@ -133,6 +133,18 @@ def test_near_duplicate_classes(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.class_id for r in rows.values()})
 
 
+def test_near_duplicates_among_texts_with_a_shared_passage(spark):
+    # Texts are 0.75 alike by their passage; each has one partner with which it also shares a few more words.
+    passage, texts = words(12, 244), []
+    for pair in range(600):
+        more = words(1000 + pair, 14)
+        texts += [" ".join([*passage, *more, *words(seed, 26)]) for seed in (5000 + 2 * pair, 5001 + 2 * pair)]
+    a, b, c = (near_dedup.shingles(t) for t in texts[:3])
+    assert near_dedup.weighted_jaccard(a, b) > 0.8 > near_dedup.weighted_jaccard(a, c) > 0.7
+    found = near_dedup.near_duplicate_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_quality_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/../sf0.01/labels.parquet").where("doc_id is not null")
