@@ -2,9 +2,10 @@
 
 Menus, notices and footers of a site recur on its pages; articles do not.
 Every block element of a page is hashed with all it holds, Spark counts in how
-many different contexts each hash occurs per host, and subtrees that recur are
-deleted.  Copies of one page count as one context, so a page published many
-times keeps its article; paragraphs and headings inside an article are never
+many different contexts each hash occurs per host, and subtrees that recur on a good
+part of the host's pages are deleted; a heading that some articles of a large
+site share is not.  Copies of one page count as one context, whatever menus and
+adverts come with them, so a page published many times keeps its article; paragraphs and headings inside an article are never
 deleted.  Elements that say what they are (``nav``, ``footer``, an ``ad``
 class) go as well, which covers hosts with few pages.
 """
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from servicebay.llm.storage import stored
 
 MIN_CONTEXTS = 5
+#: Part of a host's different articles that a template comes with.
+MIN_SHARE = 0.3
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -126,9 +129,8 @@ class Page:
                 and tag != "head" and self.tags[self.parents[i]] not in ("ul", "ol", "head")}
 
     def context(self) -> int:
-        """Hash of the page's article, or of all its text where it marks none."""
-        text = "\n".join(t for i, t in self.blocks if self.inside[i])
-        return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+        """Hash of the page's text without the elements that say they are no article text."""
+        return int.from_bytes(blake2b(self.text().encode(), digest_size=8).digest(), "big", signed=True)
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
         """Article text without the subtrees whose hashes are in ``template``."""
@@ -139,13 +141,13 @@ class Page:
         return "\n".join(t for i, t in self.blocks if self.inside[i] and not gone[i])
 
 
-def extract_main_text(pages: DataFrame, min_contexts: int = MIN_CONTEXTS) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_contexts: int = MIN_CONTEXTS, min_share: float = MIN_SHARE) -> DataFrame:
     """``pages`` (page_id, url, html) with text and n_chars instead of html.
 
     Blocks stand in page order, one per line.  Null html counts as empty and
     gives an empty text; pages without a url share one host.  Repeated rows
-    stay.  A subtree is template when ``min_contexts`` different articles of
-    its host come with it.
+    stay.  A subtree is template when at least ``min_contexts`` different articles
+    of its host come with it, and ``min_share`` of all its different articles.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     keyed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
@@ -158,11 +160,13 @@ def extract_main_text(pages: DataFrame, min_contexts: int = MIN_CONTEXTS) -> Dat
                                 "context": [p.context() for p in parsed],
                                 "subtrees": [list(set(p.subtrees().values())) for p in parsed]})
 
-    subtrees = (stored(keyed.select("page_key", host.alias("host"), "html")
-                       .mapInPandas(hashed, "page_key long, host string, context long, subtrees array<long>"), "subtrees")
-                .select("page_key", "host", "context", F.explode("subtrees").alias("subtree")))
+    parsed = stored(keyed.select("page_key", host.alias("host"), "html")
+                    .mapInPandas(hashed, "page_key long, host string, context long, subtrees array<long>"), "subtrees")
+    subtrees = parsed.select("page_key", "host", "context", F.explode("subtrees").alias("subtree"))
+    articles = parsed.select("host", "context").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("articles"))
     template = (subtrees.select("host", "subtree", "context").distinct().groupBy("host", "subtree")
-                .agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") >= min_contexts))
+                .agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") >= min_contexts)
+                .join(articles, "host").where(F.col("contexts") >= min_share * F.col("articles")))
     # As many hashes per page as it has block elements.
     of_page = (subtrees.join(template, ["host", "subtree"], "left_semi")
                .groupBy("page_key").agg(F.collect_set("subtree").alias("template")))
