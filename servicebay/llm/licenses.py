@@ -2,8 +2,8 @@
 
 A text is lower-cased (A-Z) and reduced to its words.  Each rule is a regular
 expression over those words with a keyword, a label and a priority.  A rule
-runs only on texts that hold its keyword, and only texts that mention
-licensing at all are looked at.  Where detections overlap, one that lies
+runs only on texts that hold its keyword, and texts without any keyword are
+not looked at.  Where detections overlap, one that lies
 within another of higher priority, or within a longer one of equal priority,
 is suppressed.
 
@@ -12,6 +12,7 @@ Everything happens inside the row of its document: nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +67,8 @@ FRAMES = [
     ("license(d)?( is| type| name)? {}", 3, 0.85),
     ("{}( licensed| license terms| license text| license)", 2, 0.7),
 ]
+#: Words that too many texts hold to tell where a rule can match.
+COMMON = frozenset("all open public simplified the under".split())
 #: Names that say enough without any wording around them.
 PLAIN = (1, 0.5)
 
@@ -79,23 +82,31 @@ class Rule:
     certainty: float
 
 
-def license_rules() -> list[Rule]:
-    """All rules: each name in each wording, then names of several words alone.
+def _keyword(pattern: str) -> str:
+    """The first word, common ones aside, that every match of ``pattern`` holds."""
+    return next(w for w in re.sub(r"\([^)]*\)\??", " ", pattern).split() if w.isalnum() and w not in COMMON)
 
-    The keyword is the last fixed word that every match of the name holds.
-    """
+
+def license_rules() -> list[Rule]:
+    """All rules: each name in each wording, then names of several words alone."""
     rules = []
     for label, names in NAMES.items():
         for name in names:
-            keyword = next(w for w in name.replace("(", " (").split() if w.isalnum())
+            keyword = _keyword(name)
             for frame, priority, certainty in FRAMES:
                 rules.append(Rule(label, keyword, frame.format(f"({name})"), priority, certainty))
             if " " in name.split("(")[0].strip():
                 rules.append(Rule(label, keyword, name, *PLAIN))
-    rules.append(Rule("unknown", "under", "(licensed|released) under", 0, 0.2))
+    rules += [Rule("unknown", verb, f"{verb} under", 0, 0.2) for verb in ("licensed", "released")]
     return rules
 
 
+def any_keyword(rules: list[Rule]) -> str:
+    """Pattern that finds a word beginning with a keyword of a rule or base phrase, in any case."""
+    keywords = sorted({r.keyword for r in rules} | set(map(_keyword, BASE_PHRASES)))
+    return rf"(?i)(?:^|[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F])(?:{'|'.join(keywords)})"
+
+
 def _spaces(text: Column) -> Column:
     return F.char_length(text) - F.char_length(F.replace(text, F.lit(" ")))
 
@@ -124,8 +135,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rules = license_rules()
     table = F.array(*[F.struct(*[F.lit(getattr(r, c)).alias(c) for c in Rule.__dataclass_fields__]) for r in rules])
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    mentions = "(?i)licen|spdx|copyright|rights|\\bcc|\\b[al]?gpl|creative|apache|domain"
-    words = F.when(F.col("text").rlike(mentions),
+    words = F.when(F.col("text").rlike(any_keyword(rules)),
                    F.concat(F.lit(" "), F.trim(F.regexp_replace(lower, GAP, " ")), F.lit(" ")))
     counted = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                .select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),

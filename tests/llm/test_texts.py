@@ -103,6 +103,13 @@ def test_license_places(spark):
     assert len(licenses.license_rules()) > 200 and all(re.compile(r.pattern) for r in licenses.license_rules())
 
 
+def test_licenses_without_the_word_license(spark):
+    texts = ["_CC BY-NC 4.0_", "Released under MIT.", "BSD 3-Clause", "a limit was discussed"]
+    rows = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert (rows[0].n_base, rows[0].first_word, rows[0].base_labels) == (1, 0, "cc-by-nc")
+    assert [rows[i].labels for i in (1, 2, 3)] == ["mit", "bsd-3", ""]
+
+
 def words(seed: int, n: int) -> list[str]:
     return [f"w{x}" for x in np.random.default_rng(seed).integers(0, 5000, n)]
 
