@@ -61,7 +61,8 @@ def _sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[int, np.ndarray] = {}
     for length, x, weight in _matrices(batches):
         totals[length] = totals.get(length, 0) + np.append(weight @ x, weight.sum())
-    yield pd.DataFrame({"length": list(totals), "part": [0] * len(totals), "total": list(totals.values())})
+    for length, total in totals.items():
+        yield pd.DataFrame({"length": [length], "part": [0], "total": [total]})
 
 
 def _products(means: dict[int, np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
