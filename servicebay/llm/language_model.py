@@ -78,13 +78,27 @@ class Corpus:
     symbol_words: np.ndarray
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The end and the most frequent words: all whose count lies above a limit that at most LEXICON words pass."""
+    size = F.floor(8 * F.log2("n"))
+    words, limit = 1, 0
+    for row in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        words += row["count"]
+        if words > LEXICON:
+            limit = row["size"] + 1
+            break
+    return counts.where((size >= limit) | (F.col("word") == END))
+
+
 def count_corpus(docs: DataFrame) -> Corpus:
     """Count the words of column ``text``; the end of a text counts as a word."""
     counts = stored(docs.select("text").mapInPandas(_count, "word binary, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "counts")
-    lexicon = counts.orderBy(F.col("word") != END, F.desc("n"), "word").limit(LEXICON).toPandas()
+    lexicon = _frequent(counts).toPandas()
+    lexicon["first"] = lexicon["word"] != END
+    lexicon = lexicon.sort_values(["first", "n", "word"], ascending=[True, False, True])
     words = [bytes(word) for word in lexicon["word"]]
-    if not words or words[0] != END:
+    if not words:
         words, lexicon = [END], pd.DataFrame({"n": [0]})
     ending = F.expr("substring(word, greatest(length(word) - 1, 1))")
     symbols = counts.groupBy((F.crc32(ending) % SHARED).cast("int").alias("symbol")).agg(
