@@ -50,6 +50,11 @@ class Tables:
             self._raw[name] = df
         return self._raw[name]
 
+    @property
+    def used(self) -> list[str]:
+        """Names of the raw tables that jobs have read through this context."""
+        return sorted(self._raw)
+
     def for_branch(self, branch_id: int) -> Tables:
         """The same folder seen by one branch: its invoices and stock only.
 
