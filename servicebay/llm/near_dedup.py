@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.llm.storage import stored
@@ -233,18 +233,31 @@ def components(edges: DataFrame) -> DataFrame:
         return (joined.select(F.col("b").alias("a"), F.col("least").alias("b"))
                 .union(least.select("a", F.col("least").alias("b"))).where("a > b").distinct())
 
-    summary = lambda df: tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-    edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a > b").distinct(), "edges")
-    before = summary(edges)
-    while True:
-        edges = stored(hang(hang(edges, True), False), "edges")
-        if (now := summary(edges)) == before:
+    def written(df: DataFrame) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        summary = F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum")
+        return stored(df.observe(seen, *summary), "edges"), seen.get
+
+    edges, before = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                            .where("a > b").distinct())
+    while before.get("n"):
+        edges, now = written(hang(hang(edges, True), False))
+        if now == before:
             break
         before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def joined_further(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after more links between them: columns root_a and root_b of ``links``.
+
+    Only the classes that the links join take part, not their nodes.
+    """
+    further = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    moved = roots.join(further.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+    return stored(moved.select("node", F.coalesce("new", "root").alias("root")).union(further), "roots")
+
+
 def occurrences(text: str) -> np.ndarray:
     """A text's bag as a set: one hash for each first, second, ... occurrence of a shingle.
 
@@ -260,11 +273,11 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     side = lambda name: bags.select(F.col("node").alias(name), F.col("bag").alias(f"bag_{name}"))
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(shared >= SIMILAR * (F.size("bag_a") + F.size("bag_b") - shared)).select("a", "b"))
+            .where(shared >= SIMILAR * (F.size("bag_a") + F.size("bag_b") - shared)).select(*pairs.columns))
 
 
 def _rarest_shared(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different roots that can be SIMILAR alike, from ``texts`` (node, root, bag).
+    """Pairs (a, b, root_a, root_b) of different roots that can be SIMILAR alike, from ``texts`` (node, root, bag).
 
     With shingles in one order for all bags, two bags that are alike share one
     among the first few of each, and enough shingles are left from there on.
@@ -299,7 +312,7 @@ def _rarest_shared(texts: DataFrame) -> DataFrame:
             .where((F.col("root_a") != F.col("root_b"))
                    & (F.struct("size_a", "node_a") < F.struct("size_b", "node_b"))
                    & (left >= needed * (F.col("size_a") + F.col("size_b")) - 1e-6))
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -347,20 +360,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     best = (likely.union(likely.select("b", "a", "agreement")).groupBy("a")
             .agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(_verified(best, bags), "links")
-    roots = components(links)
+    roots = components(_verified(best, bags))
     root = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"root_{name}"))
     apart = (likely.select("a", "b").join(best, ["a", "b"], "left_anti")
              .join(root("a"), "a", "left").join(root("b"), "b", "left")
-             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
-    links = stored(links.union(_verified(apart, bags)), "links")
-    roots = components(links)
+             .select("a", "b", F.coalesce("root_a", "a").alias("root_a"), F.coalesce("root_b", "b").alias("root_b"))
+             .where("root_a != root_b"))
+    roots = joined_further(roots, _verified(apart, bags))
     # Classes are whole but for texts that never met: those of crowded buckets with more than one class.
     rooted = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     unmet = rooted.join(several, "bucket", "left_semi").select("node", "root").distinct()
     more = _rarest_shared(stored(bags.join(unmet, "node"), "unmet"))
-    roots = components(links.union(_verified(more, bags)))
+    roots = joined_further(roots, _verified(more, bags))
     classed = stored(signed.select("doc_id", "node").join(roots, "node", "left")
                      .withColumn("root", F.coalesce("root", "node")), "classes")
     sizes = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
