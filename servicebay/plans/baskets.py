@@ -11,12 +11,12 @@ from servicebay.operators.invoices import BASE_INVOICES_SQL
 
 
 def companions(baskets: DataFrame) -> DataFrame:
-    """For each service, all others bought with it: service_id, others[(order, service_id)].
+    """For each service, all others bought with it: service_id, others, shares.
 
-    ``baskets`` has one row per invoice with the array ``services``.  ``order``
-    is minus the share of the service's invoices that have the other one too,
-    so the array starts with the likeliest.  Equal baskets are counted before
-    pairs are made: a frequent service costs as much as its different baskets.
+    ``baskets`` has one row per invoice with the array ``services``.  A share is
+    the part of the service's invoices that have the other one too; both arrays
+    start with the likeliest.  Equal baskets are counted before pairs are made:
+    a frequent service costs as much as its different baskets.
     """
     kinds = baskets.groupBy(F.array_sort("services").alias("services")).agg(F.count(F.lit(1)).alias("n"))
     pairs = (kinds.select("services", "n", F.explode("services").alias("service_id"))
@@ -24,10 +24,11 @@ def companions(baskets: DataFrame) -> DataFrame:
              .groupBy("service_id", "other").agg(F.sum("n").alias("n")))
     # A service pairs with itself once per invoice: that is its number of invoices.
     alone = F.max(F.when(F.col("other") == F.col("service_id"), F.col("n")))
-    others = F.collect_list(F.when(F.col("other") != F.col("service_id"), F.struct("n", "other")))
-    share = lambda x: F.struct((-x["n"] / F.col("alone")).alias("order"), x["other"].alias("service_id"))
-    return (pairs.groupBy("service_id").agg(alone.alias("alone"), others.alias("others"))
-            .select("service_id", F.array_sort(F.transform("others", share)).alias("others")))
+    others = F.array_sort(F.collect_list(F.when(F.col("other") != F.col("service_id"),
+                                                F.struct((-F.col("n")).alias("order"), "other"))))
+    return (pairs.groupBy("service_id").agg(alone.alias("alone"), others.alias("found"))
+            .select("service_id", F.col("found.other").alias("others"),
+                    F.transform("found.order", lambda n: -n / F.col("alone")).alias("shares")))
 
 
 @job
@@ -45,10 +46,12 @@ def complementary_service(t: Tables) -> DataFrame:
     baskets = sold.groupBy("invoice_id").agg(F.collect_set("service_id").alias("services"))
     bought = (sold.groupBy("customer_id").agg(F.collect_set("service_id").alias("bought"))
               .select("customer_id", "bought", F.explode("bought").alias("service_id")))
-    new = F.filter("others", lambda x: ~F.array_contains("bought", x["service_id"]))
+    offer = F.get(F.array_except("others", "bought"), F.lit(0))
+    share = F.get("shares", F.array_position("others", F.col("offer")).cast("int") - 1)
     offers = (bought.join(companions(baskets), "service_id")
-              .select("customer_id", "service_id", F.get(new, F.lit(0)).alias("offer")).where("offer is not null"))
-    best = F.min(F.struct("offer.order", "offer.service_id", F.col("service_id").alias("because_of")))
+              .select("customer_id", "service_id", offer.alias("offer"), "others", "shares").where("offer is not null")
+              .select("customer_id", "service_id", "offer", (-share).alias("order")))
+    best = F.min(F.struct("order", F.col("offer").alias("service_id"), F.col("service_id").alias("because_of")))
     return (offers.groupBy("customer_id").agg(best.alias("best"))
             .select("customer_id", "best.service_id", "best.because_of", (-F.col("best.order")).alias("likelihood"))
             .join(known, "service_id")
