@@ -43,7 +43,7 @@ class PieceEncoder(dict):
     would leave such letters as they are.  Any other piece takes its full path.
     """
 
-    REMEMBERED, SHORT, LONG = 350_000, 6, 40
+    REMEMBERED, SHORT, LONG = 600_000, 6, 40
     WORD = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
 
     def __init__(self, tokenizer: str):
@@ -56,25 +56,24 @@ class PieceEncoder(dict):
         kinds = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
         if kinds == ["NFC", "Replace", "Lowercase"] and [p["type"] for p in splits] == ["Split", "ByteLevel"]:
-            self.words = load_tokenizer(json.dumps(
-                spec | {"normalizer": None, "pre_tokenizer": splits[1], "added_tokens": []}))
-            self.merge = self.words.model.tokenize
+            from tokenizers.pre_tokenizers import ByteLevel
 
-    def _ids(self, tokenizer, text: str) -> bytes:
-        return array(self.code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            self.words = self.tokenizer.model.tokenize
+            # The merges know letters beyond ASCII by the stand-ins of their bytes.
+            stand_in = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+            self.letters = {c: stand_in(chr(c))[0][0] for c in range(ord("ß"), 256)}
 
     def __missing__(self, piece: str) -> bytes:
         word = self.WORD.fullmatch(piece.lower()) if self.words else None
         if word is None:
-            ids = self._ids(self.tokenizer, piece)
+            ids = array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         elif word[2]:
-            ids = self[word[1]] + self._ids(self.tokenizer, word[2])
+            ids = self[word[1]] + self[word[2]]
         elif word[1] != piece:
             ids = self[word[1]]
-        elif piece.isascii():
-            ids = array(self.code, [t.id for t in self.merge(piece)]).tobytes()
         else:
-            ids = self._ids(self.words, piece)
+            letters = piece if piece.isascii() else piece.translate(self.letters)
+            ids = array(self.code, [t.id for t in self.words(letters)]).tobytes()
         if len(piece) <= self.LONG:
             if len(self) >= self.REMEMBERED:  # frequent words are short
                 kept = {p: i for p, i in self.items() if len(p) <= self.SHORT}
