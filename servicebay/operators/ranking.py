@@ -56,6 +56,21 @@ def global_rank(df: DataFrame, order: list[Column], *, rank_col: str = "rank_no"
             .drop("_pid", "_mid", "_off"))
 
 
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], *, rank_col: str = "rank_no",
+                total_col: str = "rank_total") -> DataFrame:
+    """Like :func:`global_rank`, but position and row count are those within each ``keys`` group.
+
+    A group's rows are contiguous in the global order, so its positions are the
+    global ones less the group's first.
+    """
+    ranked = global_rank(df, [*map(F.col, keys), *order], rank_col=rank_col, total_col=total_col)
+    if not keys:
+        return ranked
+    groups = ranked.groupBy(*keys).agg(F.min(rank_col).alias("_first"), F.count(F.lit(1)).alias("_in_group"))
+    return (ranked.join(groups, keys).withColumn(rank_col, F.col(rank_col) - F.col("_first") + 1)
+            .withColumn(total_col, F.col("_in_group")).drop("_first", "_in_group"))
+
+
 def quartile_from_rank(rank_no: Column, total: Column) -> Column:
     """Quartile 1..4 of a 1-based rank among ``total`` rows, equal-count cuts.
 

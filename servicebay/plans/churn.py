@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicebay.context import Tables, job
-from servicebay.operators.ranking import global_rank
+from servicebay.operators.ranking import rank_within
 from servicebay.plans import marts
 from servicebay.plans.forecast import revenue_holdout_metrics
 from servicebay.plans.models import registry
@@ -31,25 +31,25 @@ REACTIVATE_AT = 0.60
 CRITICAL_AT = 0.75
 
 
+def value_features(rfm: DataFrame, customers: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Model features per customer (within ``keys``); the last fifth by id is the test part."""
+    feats = (rfm.join(customers.select("customer_id", "registered_on"), "customer_id", "left")
+             .select(*keys, "customer_id", "frequency", "monetary", "recency_days",
+                     F.coalesce(F.datediff("ref_day", "registered_on"), F.lit(0)).cast("int").alias("tenure_days"),
+                     (F.col("monetary") / F.col("frequency")).alias("mean_ticket"),
+                     (F.col("recency_days") > CHURN_DAYS).alias("churned")))
+    ranked = rank_within(feats, list(keys), [F.col("customer_id")], rank_col="_pos", total_col="_n")
+    test_from = F.col("_n") - F.ceil(F.col("_n") * TEST_SHARE)
+    return (ranked.withColumn("in_test", F.col("_pos") > test_from)
+            .withColumn("label", F.col("churned").cast("double"))
+            .withColumn("monetary_f", F.col("monetary").cast("double"))
+            .withColumn("tenure_f", F.col("tenure_days").cast("double"))
+            .drop("_pos"))
+
+
 def churn_features(t: Tables) -> DataFrame:
-    def build():
-        rfm = t.memo("rfm_base", lambda: marts.rfm_base(t.base, t.customers))
-        reg = t.customers.select("customer_id", "registered_on")
-        feats = (rfm.join(reg, "customer_id", "left")
-                 .select("customer_id", "frequency", "monetary", "recency_days",
-                         F.coalesce(F.datediff("ref_day", "registered_on"), F.lit(0)
-                                    ).cast("int").alias("tenure_days"),
-                         (F.col("monetary") / F.col("frequency")).alias("mean_ticket"),
-                         (F.col("recency_days") > CHURN_DAYS).alias("churned")))
-        ranked = global_rank(feats, [F.col("customer_id")], rank_col="_pos", total_col="_n")
-        test_from = F.col("_n") - F.ceil(F.col("_n") * TEST_SHARE)
-        return (ranked.withColumn("in_test", F.col("_pos") > test_from)
-                .withColumn("label", F.col("churned").cast("double"))
-                .withColumn("monetary_f", F.col("monetary").cast("double"))
-                .withColumn("tenure_f", F.col("tenure_days").cast("double"))
-                .withColumn("frequency", F.col("frequency"))
-                .drop("_pos"))
-    return t.memo("churn_features", build)
+    return t.memo("churn_features", lambda: value_features(
+        t.memo("rfm_base", lambda: marts.rfm_base(t.base, t.customers)), t.customers))
 
 
 def churn_fit(t: Tables) -> dict:
@@ -80,20 +80,19 @@ def churn_fit(t: Tables) -> dict:
     return t.memo("churn_fit", build)
 
 
+def score_churn(t: Tables, feats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Churn probability of customers with the given features, by the model of all branches."""
+    model = churn_fit(t)["model"]
+    if model is None:
+        scored = feats.withColumn("churn_probability", F.when(F.col("churned"), 1.0).otherwise(0.0))
+    else:
+        scored = model.transform(feats).withColumn("churn_probability", vector_to_array("probability")[1])
+    return scored.select(*keys, "customer_id", "frequency", "monetary", "tenure_days", "mean_ticket", "churned",
+                         "in_test", "churn_probability", "recency_days")
+
+
 def churn_scores(t: Tables) -> DataFrame:
-    def build():
-        feats = churn_features(t)
-        model = churn_fit(t)["model"]
-        if model is None:
-            scored = feats.withColumn("churn_probability",
-                                      F.when(F.col("churned"), 1.0).otherwise(0.0))
-        else:
-            scored = model.transform(feats).withColumn(
-                "churn_probability", vector_to_array("probability")[1])
-        return scored.select("customer_id", "frequency", "monetary", "tenure_days",
-                             "mean_ticket", "churned", "in_test", "churn_probability",
-                             "recency_days")
-    return t.memo("churn_scores", build)
+    return t.memo("churn_scores", lambda: score_churn(t, churn_features(t)))
 
 
 @job
@@ -154,37 +153,64 @@ def churn_risk_alerts(t: Tables, k: int = 8) -> DataFrame:
                     "recency_days", "frequency", "monetary"))
 
 
+ACTION_COLUMNS = ["customer_id", "action", "channel", "priority", "churn_probability", "monetary", "recency_days",
+                  "suggested_service"]
+MESSAGES = {
+    "reactivate": ("Hello ", ", we would like to see you again: 15% off your next visit."),
+    "preventive_reminder": ("Hello ", ", your ", " is scheduled for this month."),
+    "loyalty": ("Hello ", ", thank you for trusting us. Ask for your exclusive benefit."),
+    "upsell": ("Hello ", ", we recommend adding a maintenance check to your next visit."),
+}
+
+
+def choose_actions(scores: DataFrame, percentiles: DataFrame, due: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One action, channel and priority per scored customer (within ``keys``)."""
+    customer = [*keys, "customer_id"]
+    first = F.struct(-F.col("priority"), F.col("vehicle_id"))
+    best_due = (due.where(F.col("customer_id").isNotNull()).groupBy(*customer)
+                .agg(F.min_by("suggested_service", first).alias("suggested_service")))
+    rows = (scores.join(percentiles.select(*customer, "percentile", "p80"), customer, "left")
+            .join(best_due, customer, "left")
+            .withColumn("suggested_service", F.coalesce("suggested_service", F.lit(""))))
+    p = F.col("churn_probability")
+    action = (F.when(p >= REACTIVATE_AT, "reactivate")
+              .when(F.col("suggested_service") != "", "preventive_reminder")
+              .when(F.col("monetary") >= F.col("p80"), "loyalty").otherwise("upsell"))
+    priority = F.round(0.55 * p + 0.30 * F.col("percentile")
+                       + 0.15 * F.least(F.col("recency_days") / 180.0, F.lit(1.0)), 3)
+    channel = F.when(F.col("action").isin("reactivate", "upsell"), "whatsapp").otherwise("email")
+    return (rows.withColumn("action", action).withColumn("priority", priority).withColumn("channel", channel)
+            .select(*keys, *ACTION_COLUMNS))
+
+
+def recommended_actions(t: Tables) -> DataFrame:
+    """The action for every customer."""
+    return t.memo("recommended_actions",
+                  lambda: choose_actions(churn_scores(t), spend_percentile(t), maintenance_due(t)))
+
+
 @job
 def next_best_action(t: Tables, n: int = 25) -> DataFrame:
     """Customers ranked by churn risk, spend percentile and recency, with an action."""
-    def build():
-        scores = churn_scores(t).select("customer_id", "churn_probability", "monetary",
-                                        "recency_days")
-        pct = spend_percentile(t).select("customer_id", "percentile", "p80")
-        due = maintenance_due(t).select("vehicle_id", "customer_id", "suggested_service",
-                                        "priority")
-        best_due = (due.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                    .agg(F.min_by("suggested_service",
-                                  F.struct(-F.col("priority"), F.col("vehicle_id"))
-                                  ).alias("suggested_service")))
-        rows = (scores.join(pct, "customer_id", "left").join(best_due, "customer_id", "left")
-                .withColumn("suggested_service", F.coalesce("suggested_service", F.lit(""))))
-        p = F.col("churn_probability")
-        action = (F.when(p >= REACTIVATE_AT, "reactivate")
-                  .when(F.col("suggested_service") != "", "preventive_reminder")
-                  .when(F.col("monetary") >= F.col("p80"), "loyalty").otherwise("upsell"))
-        priority = F.round(0.55 * p + 0.30 * F.col("percentile")
-                           + 0.15 * F.least(F.col("recency_days") / 180.0, F.lit(1.0)), 3)
-        ranked = (rows.withColumn("action", action).withColumn("priority", priority))
-        order = [F.col("priority").desc(), F.col("customer_id")]
-        top = ranked.orderBy(*order).limit(n)
-        return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-                .select("rank", "customer_id", "action",
-                        F.when(F.col("action").isin("reactivate", "upsell"), "whatsapp")
-                        .otherwise("email").alias("channel"),
-                        "priority", "churn_probability", "monetary", "recency_days",
-                        "suggested_service"))
-    return t.memo(("next_best_action", n), build)
+    order = [F.col("priority").desc(), F.col("customer_id")]
+    return t.memo(("next_best_action", n), lambda: (
+        recommended_actions(t).orderBy(*order).limit(n)
+        .select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *ACTION_COLUMNS)))
+
+
+@job
+def action_messages(t: Tables) -> DataFrame:
+    """Outreach list: every customer's action with the contact to use and the finished message."""
+    contacts = t.customers.select("customer_id", "full_name", "phone", "email")
+    inserted = (F.coalesce("full_name", F.lit("")), F.col("suggested_service"))
+    message = F.coalesce(*[
+        F.when(F.col("action") == action, F.concat(F.lit(parts[0]), *[
+            piece for value, text in zip(inserted, parts[1:]) for piece in (value, F.lit(text))]))
+        for action, parts in MESSAGES.items()])
+    contact = F.when(F.col("channel") == "whatsapp", F.col("phone")).otherwise(F.col("email"))
+    return (recommended_actions(t).join(contacts, "customer_id", "left")
+            .select("customer_id", "action", "channel", contact.alias("contact"), message.alias("message"),
+                    "priority", "suggested_service"))
 
 
 @job

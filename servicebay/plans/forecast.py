@@ -34,14 +34,14 @@ FEATURES = ["month_num", "year", "lag1", "lag2", "lag3"]
 
 
 def service_units(t: Tables) -> DataFrame:
-    """(service_id, month, units) per parsed token of base invoices, catalog ids only."""
+    """(service_id, branch_id, month, units) per parsed token of base invoices, catalog ids only."""
     def build():
-        toks = t.base.select("invoice_date",
+        toks = t.base.select("invoice_date", "branch_id",
                              F.explode(kept_tokens(F.col("line_items"))).alias("tok"))
         parts = F.split(F.col("tok"), ":")
         units_text = F.get(parts, 1)
         parsed = toks.select(
-            month_key().alias("month"),
+            "branch_id", month_key().alias("month"),
             whole_number(parts[0]).alias("service_id"),
             F.when(units_text.isNull(), F.lit(1).cast("bigint"))
             .otherwise(whole_number(units_text)).alias("units"))
@@ -51,14 +51,15 @@ def service_units(t: Tables) -> DataFrame:
     return t.memo("service_units", build)
 
 
-def _trend_table(t: Tables) -> DataFrame:
-    monthly = (service_units(t).groupBy("service_id", "month")
+def trend_table(t: Tables, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Linear trend of monthly units per service (within ``keys``)."""
+    monthly = (service_units(t).groupBy(*keys, "service_id", "month")
                .agg(F.sum("units").alias("units"), F.count(F.lit(1)).alias("lines"),
                     F.max("service_name").alias("service")))
     # One window partition per service over its months: bounded by the calendar.
-    idx = F.row_number().over(Window.partitionBy("service_id").orderBy("month")) - 1
+    idx = F.row_number().over(Window.partitionBy(*keys, "service_id").orderBy("month")) - 1
     return (monthly.withColumn("t", idx.cast("double"))
-            .groupBy("service_id")
+            .groupBy(*keys, "service_id")
             .agg(F.max("service").alias("service"), F.count(F.lit(1)).cast("int").alias("months"),
                  F.sum("lines").alias("lines"),
                  F.regr_slope(F.col("units").cast("double"), "t").alias("slope"),
@@ -69,28 +70,31 @@ def _trend_table(t: Tables) -> DataFrame:
 @job
 def service_trend_lines(t: Tables) -> DataFrame:
     """Least-squares monthly unit trend per service with at least five months."""
-    return (_trend_table(t).where(F.col("months") >= MIN_TREND_MONTHS)
+    return (trend_table(t).where(F.col("months") >= MIN_TREND_MONTHS)
             .select("service_id", "service", "months", "lines", "slope", "intercept"))
 
 
-@job
-def service_demand_forecast(t: Tables, horizon: int = HORIZON,
-                            services: int = FORECAST_SERVICES) -> DataFrame:
-    """Unit forecast for the most sold services by extending their linear trend."""
-    trends = _trend_table(t)
-    top = (trends.orderBy(F.col("lines").desc(), "service_id").limit(services)
-           .where(F.col("months") >= MIN_TREND_MONTHS))
+def extend_trends(trends: DataFrame, horizon: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Predicted units of the months that follow each service's last one."""
     step = F.col("step")
     start = F.to_date(F.concat(F.col("last_month"), F.lit("-01")))
     pred = F.col("intercept") + F.col("slope") * (F.col("months") - 1 + step)
-    return (top.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .select("service_id", "service",
+    return (trends.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+            .select(*keys, "service_id", "service",
                     F.date_format(F.add_months(start, step), "yyyy-MM").alias("month"),
                     step.cast("int").alias("step"),
                     F.round(F.greatest(F.lit(0.0), pred), 1).alias("predicted_units"),
                     F.round("slope", 2).alias("trend")))
 
 
+@job
+def service_demand_forecast(t: Tables, horizon: int = HORIZON,
+                            services: int = FORECAST_SERVICES) -> DataFrame:
+    """Unit forecast for the most sold services by extending their linear trend."""
+    top = trend_table(t).orderBy(F.col("lines").desc(), "service_id").limit(services)
+    return extend_trends(top.where(F.col("months") >= MIN_TREND_MONTHS), horizon)
+
+
 @job
 def forecast_pivot(t: Tables, horizon: int = HORIZON) -> DataFrame:
     """Service demand forecast as one row per month and one column per service."""

@@ -13,7 +13,7 @@ from servicebay.functions.columns import title_case
 from servicebay.operators.invoices import BASE_INVOICES_SQL, CURRENT_INVOICES_SQL
 from servicebay.operators.keywords import keyword_matches
 from servicebay.operators.line_items import LINE_ITEM_FACTS_SQL
-from servicebay.operators.ranking import global_rank
+from servicebay.operators.ranking import rank_within
 from servicebay.plans import marts
 
 REACTIVATION_DAYS = 120
@@ -25,29 +25,27 @@ def _rfm(t: Tables) -> DataFrame:
     return t.memo("rfm_base", lambda: marts.rfm_base(t.base, t.customers))
 
 
-def spend_percentiles(rfm: DataFrame, q: float = 0.8) -> DataFrame:
-    """Percentile rank of monetary value and its q-th percentile (interpolated).
+def spend_percentiles(rfm: DataFrame, q: float = 0.8, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Percentile rank of monetary value and its q-th percentile (interpolated), within ``keys``.
 
     Ranks come from the range-partitioned rank helper; customers sharing a
     value take the highest position of their tie group.  The q-th percentile
     reads the one or two rows at positions floor/ceil(q (n - 1)) + 1.
     """
-    ranked = global_rank(rfm.select("customer_id", "monetary"),
-                         [F.col("monetary"), F.col("customer_id")],
-                         rank_col="_pos", total_col="_n")
-    ties = ranked.groupBy("monetary").agg(F.max("_pos").alias("_upto"))
+    ranked = rank_within(rfm.select(*keys, "customer_id", "monetary"), list(keys),
+                         [F.col("monetary"), F.col("customer_id")], rank_col="_pos", total_col="_n")
+    ties = ranked.groupBy(*keys, "monetary").agg(F.max("_pos").alias("_upto"))
     at = F.lit(q) * (F.col("_n") - 1)
     lo, hi = F.floor(at) + 1, F.ceil(at) + 1
-    pct = (ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    pct = (ranked.where((F.col("_pos") == lo) | (F.col("_pos") == hi)).groupBy(*keys)
            .agg(F.max(F.when(F.col("_pos") == lo, F.col("monetary"))).alias("v_lo"),
                 F.max(F.when(F.col("_pos") == hi, F.col("monetary"))).alias("v_hi"),
                 F.max(at - F.floor(at)).alias("frac"))
-           .select((F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("p")))
-    p80 = pct.scalar()
-    return (ranked.join(ties, "monetary")
-            .select("customer_id", "monetary", (F.col("_upto") / F.col("_n")).alias("percentile"))
-            .withColumn("p80", p80)
-            .withColumn("top_value", F.col("monetary") >= F.col("p80")))
+           .select(*keys, (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("p80")))
+    placed = (ranked.join(ties, [*keys, "monetary"])
+              .select(*keys, "customer_id", "monetary", (F.col("_upto") / F.col("_n")).alias("percentile")))
+    placed = placed.join(pct, list(keys)) if keys else placed.withColumn("p80", pct.scalar())
+    return placed.withColumn("top_value", F.col("monetary") >= F.col("p80"))
 
 
 @job
@@ -69,10 +67,15 @@ def reactivation_suggestions(t: Tables, n: int = 15) -> DataFrame:
                     .otherwise("maintenance_reminder").alias("suggestion")))
 
 
-def _maintenance_due(t: Tables, as_of: dt.date) -> DataFrame:
+def due_services(t: Tables, as_of: dt.date, keys: tuple[str, ...] = (), owned: DataFrame | None = None) -> DataFrame:
+    """Most urgent due service per vehicle; with ``keys``, per vehicle as each key's own invoices show it.
+
+    ``owned`` then holds the (keys, vehicle_id) to look at.
+    """
+    vehicle = [*keys, "vehicle_id"]
     # One row per vehicle and service before the join on the few service labels.
     facts = (t.facts.where("vehicle_id is not null and invoice_date is not null and service is not null")
-             .groupBy("vehicle_id", "service").agg(F.max("invoice_date").alias("invoice_date")))
+             .groupBy(*vehicle, "service").agg(F.max("invoice_date").alias("invoice_date")))
     labels = facts.select("service").distinct()
     intervals = t.intervals.select("service_key", "interval_months")
     # Interval kinds in the order a never-serviced kind is most urgent: the
@@ -84,20 +87,22 @@ def _maintenance_due(t: Tables, as_of: dt.date) -> DataFrame:
     matches = keyword_matches(labels, "service", kinds.select("service_key", "kind_rank"),
                               "service_key")
     serviced = (facts.join(matches, "service")
-                .groupBy("vehicle_id", "service_key", "kind_rank")
+                .groupBy(*vehicle, "service_key", "kind_rank")
                 .agg(F.max("invoice_date").alias("last")))
-    ranks_seen = (serviced.groupBy("vehicle_id")
+    ranks_seen = (serviced.groupBy(*vehicle)
                   .agg(F.array_sort(F.collect_set("kind_rank")).alias("seen")))
     veh = t.vehicles.select("vehicle_id", "customer_id", "plate", "model_year", "odometer_km")
+    if owned is not None:
+        veh = owned.join(veh, "vehicle_id")
     first_missing = F.aggregate(F.coalesce(F.col("seen"), F.array().cast("array<int>")),
                                 F.lit(1), lambda acc, x: F.when(x == acc, acc + 1).otherwise(acc))
-    never = (veh.select("vehicle_id").join(ranks_seen, "vehicle_id", "left")
-             .select("vehicle_id", first_missing.alias("kind_rank"))
+    never = (veh.select(*vehicle).join(ranks_seen, vehicle, "left")
+             .select(*vehicle, first_missing.alias("kind_rank"))
              .join(kinds, "kind_rank")
-             .select("vehicle_id", "service_key", "interval_months",
+             .select(*vehicle, "service_key", "interval_months",
                      F.lit(NEVER_SERVICED_MONTHS).alias("ms")))
     seen = (serviced.join(kinds.select("kind_rank", "interval_months"), "kind_rank")
-            .select("vehicle_id", "service_key", "interval_months",
+            .select(*vehicle, "service_key", "interval_months",
                     (F.datediff(F.lit(as_of), F.col("last")) / 30.0).alias("ms")))
     i, ms = F.col("interval_months"), F.col("ms")
     note = F.when(ms >= i, "overdue").when(i - ms <= DUE_SOON_MONTHS, "due_soon")
@@ -105,10 +110,10 @@ def _maintenance_due(t: Tables, as_of: dt.date) -> DataFrame:
     cand = (never.unionByName(seen)
             .withColumn("note", note).where(F.col("note").isNotNull())
             .withColumn("urgency", urgency))
-    best = (cand.groupBy("vehicle_id")
+    best = (cand.groupBy(*vehicle)
             .agg(F.min_by(F.struct("service_key", "interval_months", "ms", "note"),
                           F.struct("urgency", "service_key")).alias("b"))
-            .select("vehicle_id", "b.*"))
+            .select(*vehicle, "b.*"))
     names = t.customers.select("customer_id", F.col("full_name").alias("customer_name"))
     age = F.coalesce(F.greatest(F.lit(0), F.lit(as_of.year) - F.col("model_year")), F.lit(0))
     km = F.coalesce(F.col("odometer_km"), F.lit(0.0))
@@ -119,11 +124,11 @@ def _maintenance_due(t: Tables, as_of: dt.date) -> DataFrame:
             + F.when(F.col("age") >= 10, 1).otherwise(0)
             + F.when(F.col("km") >= 150000, 1).otherwise(0)
             + F.when(F.col("age") >= 15, 1).otherwise(0))
-    return (best.join(veh, "vehicle_id")
+    return (best.join(veh, vehicle)
             .join(names, "customer_id", "left")
             .withColumn("age", F.when(F.col("model_year").isNull(), F.lit(0)).otherwise(age))
             .withColumn("km", km)
-            .select("vehicle_id", "customer_id", "customer_name", "plate",
+            .select(*vehicle, "customer_id", "customer_name", "plate",
                     F.col("age").cast("int").alias("age"), "km",
                     title_case("service_key").alias("suggested_service"), "note",
                     F.round(ms, 1).alias("months_since"),
@@ -134,7 +139,7 @@ def _maintenance_due(t: Tables, as_of: dt.date) -> DataFrame:
 @job
 def maintenance_due(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per vehicle, the most urgent preventive service overdue or due within two months."""
-    return t.memo(("maintenance_due", as_of), lambda: _maintenance_due(t, as_of))
+    return t.memo(("maintenance_due", as_of), lambda: due_services(t, as_of))
 
 
 @job
