@@ -204,27 +204,23 @@ def revenue_forecast(t: Tables, horizon: int = HORIZON) -> DataFrame:
 
 
 def revenue_holdout_metrics(t: Tables) -> DataFrame:
-    """MAE, RMSE, MAPE and a naive-mean MAE over the held-out entries."""
-    fit = revenue_fit(t)
-    model = fit["model"]
+    """MAE, RMSE and MAPE over the held-out entries, and the MAE of always predicting a branch's mean over all."""
+    model = revenue_fit(t)["model"]
     if model is None:
         return t.spark.createDataFrame([], "model string, metric string, value double, test_rows long")
     panel = revenue_panel(t)
-    naive = (panel.where(~F.col("held_out")).groupBy("branch_id")
-             .agg(F.avg("revenue").alias("naive")))
-    test = model.transform(panel.where(F.col("held_out"))).join(naive, "branch_id", "left")
     err = F.col("prediction") - F.col("revenue")
-    agg = test.agg(
+    tested = model.transform(panel.where(F.col("held_out"))).agg(
         F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.when(F.col("revenue") != 0, F.abs(err) / F.abs(F.col("revenue")) * 100)).alias("mape"),
-        F.avg(F.abs(F.col("naive") - F.col("revenue"))).alias("naive_mae"),
         F.count(F.lit(1)).alias("test_rows"))
-    names = ["mae", "rmse", "mape", "naive_mae"]
-    return agg.select(F.explode(F.array(*[
-        F.struct(F.lit("revenue").alias("model"), F.lit(m).alias("metric"),
-                 F.round(F.col(m), 2).alias("value"), F.col("test_rows"))
-        for m in names])).alias("x")).select("x.*")
-
+    means = panel.groupBy("branch_id").agg(F.avg("revenue").alias("mean"))
+    naive = panel.join(means, "branch_id").agg(
+        F.avg(F.abs(F.col("revenue") - F.col("mean"))).alias("naive_mae"), F.count(F.lit(1)).alias("test_rows"))
+    listed = lambda df, names: df.select(F.inline(F.array(*[
+        F.struct(F.lit("revenue").alias("model"), F.lit(m).alias("metric"), F.round(F.col(m), 2).alias("value"),
+                 F.col("test_rows")) for m in names])))
+    return listed(tested, ["mae", "rmse", "mape"]).unionByName(listed(naive, ["naive_mae"]))
 
 
 # DuckDB SQL of the trend lines and their extension.
