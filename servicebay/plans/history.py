@@ -1,4 +1,4 @@
-"""Looking back: what was known earlier, and how customers behave over time."""
+"""Revenue and customers over time: what was known earlier, what is known now, and what may come."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from servicebay.context import Tables, job
 from servicebay.functions.columns import month_key, not_cancelled
 from servicebay.operators.invoices import BASE_INVOICES_SQL
+from servicebay.plans.forecast import revenue_forecast, revenue_series
+from servicebay.plans.portfolio import scenario_grid
 
 
 @job
@@ -94,3 +96,13 @@ SELECT strftime(g.c, '%Y-%m') AS cohort, CAST(k AS INTEGER) AS months_since, cus
 FROM g LEFT JOIN (SELECT f.c, base.* FROM base JOIN f USING (customer_id)) b
     ON b.c = g.c AND date_diff('month', g.c, date_trunc('month', b.invoice_date)) = k
 GROUP BY g.c, k, customers"""
+
+
+@job
+def revenue_outlook(t: Tables) -> DataFrame:
+    """Monthly revenue per branch in one series: history, forecast with its band, and three scenarios."""
+    unknown = F.lit(None).cast("double")
+    return (revenue_series(t).select("branch_id", F.lit("history").alias("kind"), "month", "revenue",
+                                     unknown.alias("lower"), unknown.alias("upper"))
+            .union(revenue_forecast(t).select("branch_id", F.lit("forecast"), "month", "predicted", "lower", "upper"))
+            .union(scenario_grid(t).select("branch_id", "preset", "month", "revenue", unknown, unknown)))
