@@ -13,6 +13,7 @@ documents); scoring covers all documents where they lie, without a shuffle.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -170,15 +171,19 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
                                     "content": [r.tobytes() for r in content],
                                     "metadata": [r.tobytes() for r in metadata]})
 
-    # At most 2 * sample ids: bounded whatever the corpus.
-    rows = (_with_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text", "lang", "source")
-            .mapInPandas(features, "doc_id long, label int, content binary, metadata binary").toPandas()
-            .sort_values(["doc_id", "content"]).drop_duplicates("doc_id"))
-    if rows.empty:
-        return None
+    # At most 2 * sample rows: bounded whatever the corpus, so one task can fit them and spare the driver.
+    fitted = (_with_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text", "lang", "source")
+              .mapInPandas(features, "doc_id long, label int, content binary, metadata binary")
+              .groupBy(F.lit(0)).applyInPandas(_fit, "model binary").first())
+    return pickle.loads(fitted["model"]) if fitted else None
+
+
+def _fit(rows: pd.DataFrame) -> pd.DataFrame:
+    """Co-train on all sampled rows; the model as bytes."""
+    rows = rows.sort_values(["doc_id", "content"]).drop_duplicates("doc_id")
+    rows = rows.iloc[np.argsort([zlib.crc32(str(i).encode()) for i in rows["doc_id"]], kind="stable")]
     matrix = lambda c: np.stack([np.frombuffer(b, np.float32) for b in rows[c]])
-    order = np.argsort([zlib.crc32(str(i).encode()) for i in rows["doc_id"]], kind="stable")
-    return co_train(matrix("content")[order], matrix("metadata")[order], rows["label"].to_numpy()[order])
+    return pd.DataFrame({"model": [pickle.dumps(co_train(matrix("content"), matrix("metadata"), rows["label"].to_numpy()))]})
 
 
 def classify(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_FROM) -> DataFrame:
