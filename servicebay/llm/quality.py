@@ -174,7 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     # At most 2 * sample rows: bounded whatever the corpus, so one task can fit them and spare the driver.
     fitted = (_with_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text", "lang", "source")
               .mapInPandas(features, "doc_id long, label int, content binary, metadata binary")
-              .groupBy(F.lit(0)).applyInPandas(_fit, "model binary").first())
+              .groupBy().applyInPandas(_fit, "model binary").first())
     return pickle.loads(fitted["model"]) if fitted else None
 
 
