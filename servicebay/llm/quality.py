@@ -13,7 +13,6 @@ documents); scoring covers all documents where they lie, without a shuffle.
 
 from __future__ import annotations
 
-import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -52,8 +51,9 @@ def content_view(text: str) -> np.ndarray:
 
 def shares(counts: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """Square roots of the pairs' shares; a short text counts as partly ``usual``, so little text proves little."""
-    total = counts[:, :PAIRS].sum(axis=1, keepdims=True)
-    return np.sqrt((counts + SHORT * usual) / (total + SHORT))
+    found = counts + SHORT * usual
+    found /= counts[:, :PAIRS].sum(axis=1, keepdims=True) + SHORT
+    return np.sqrt(found, out=found)
 
 
 def metadata_view(text: str, lang: str | None, source: str | None) -> np.ndarray:
@@ -171,19 +171,18 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
                                     "content": [r.tobytes() for r in content],
                                     "metadata": [r.tobytes() for r in metadata]})
 
-    # At most 2 * sample rows: bounded whatever the corpus, so one task can fit them and spare the driver.
-    fitted = (_with_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text", "lang", "source")
-              .mapInPandas(features, "doc_id long, label int, content binary, metadata binary")
-              .groupBy().applyInPandas(_fit, "model binary").first())
-    return pickle.loads(fitted["model"]) if fitted else None
-
-
-def _fit(rows: pd.DataFrame) -> pd.DataFrame:
-    """Co-train on all sampled rows; the model as bytes."""
-    rows = rows.sort_values(["doc_id", "content"]).drop_duplicates("doc_id")
+    # At most 2 * sample rows: bounded whatever the corpus.
+    rows = (_with_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text", "lang", "source")
+            .mapInPandas(features, "doc_id long, label int, content binary, metadata binary").toPandas()
+            .sort_values(["doc_id", "content"]).drop_duplicates("doc_id"))
+    if rows.empty:
+        return None
     rows = rows.iloc[np.argsort([zlib.crc32(str(i).encode()) for i in rows["doc_id"]], kind="stable")]
-    matrix = lambda c: np.stack([np.frombuffer(b, np.float32) for b in rows[c]])
-    return pd.DataFrame({"model": [pickle.dumps(co_train(matrix("content"), matrix("metadata"), rows["label"].to_numpy()))]})
+    labelled_as = rows["label"].to_numpy()
+    # Each view leaves the table as it becomes a matrix, so the driver never holds both.
+    content, metadata = (np.frombuffer(b"".join(rows.pop(c)), np.float32).reshape(len(rows), -1)
+                         for c in ("content", "metadata"))
+    return co_train(content, metadata, labelled_as)
 
 
 def classify(docs: DataFrame, model: QualityModel | None, keep_from: float = KEEP_FROM) -> DataFrame:
