@@ -16,7 +16,7 @@ from servicebay.llm.storage import stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return quality.classify(docs, model).where("keep").select(*docs.columns)
+    return quality.good_documents(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

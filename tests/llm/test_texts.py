@@ -162,6 +162,31 @@ def test_near_duplicates_among_texts_with_a_shared_passage(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_quality_keeps_own_columns_and_learns_from_all_unlabelled(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    own = docs.selectExpr("*", "'mine' as score", "false as keep", "1 as scores")
+    model = quality.train(own, labels)
+    kept = quality.good_documents(own, model)
+    assert kept.columns == own.columns
+    assert {r.score for r in kept.select("score").distinct().collect()} == {"mine"}
+    rated = quality.classify(own, model)
+    assert rated.where("keep").count() == kept.count() > 0
+    assert len(rated.columns) == len(set(rated.columns))
+    assert quality.classify(docs.limit(0), quality.train(docs.limit(0), labels)).count() == 0
+
+    # Two views that are sure about everything: each unlabelled document is taught once by each.
+    free = docs.join(labels, "doc_id", "left_anti").selectExpr("coalesce(text, '') as text", "lang", "source")
+    sure = [np.append(np.zeros(n, np.float32), np.float32(9)) for n in (quality.PAIRS + 1, quality.META)]
+    taught = quality._taught(free.repartition(5), model.usual, sure)
+    assert [n.sum() for _, _, n in taught] == [free.count()] * 2
+    everything = free.toPandas()
+    for (means, label, n), view in zip(taught, quality._views(everything), strict=True):
+        assert set(label) == {1}
+        view = quality.shares(view, model.usual) if view.shape[1] > quality.META else view
+        assert np.allclose(n @ means / n.sum(), view.mean(axis=0), atol=1e-4)
+
+
 def test_quality_on_held_out_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{small_dir}/../sf0.01/labels.parquet").where("doc_id is not null")
