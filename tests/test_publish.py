@@ -1,10 +1,14 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from servicebay.context import Tables
 from servicebay.functions.naming import clean_identifier, tenant_prefix
-from servicebay.plans import publish
+from servicebay.plans import catalog, publish
 from servicebay.sources.lake import Lake
+from servicebay.sources.raw import RAW_TABLES
+from servicebay.sources.tables import read_table, replace_table
 
 
 def test_names():
@@ -39,12 +43,11 @@ def test_csv_export_round_trip(spark, odd_dir):
     t = Tables(spark, odd_dir, lake=lake)
     counts = {r["object_name"]: r["row_count"] for r in publish.mart_export_csv(t).collect()}
     assert len(counts) == 20
-    store = Lake(spark, lake)
+    publish.mart_export_csv(t)  # replaces the folders
     for name in ("invoices", "invoice_landing", "shop_customers"):
         src = t.raw(name)
-        back = store.read(f"exports/csv/{name}", header="true", multiLine="true",
-                          escape='"', nullValue="", ignoreLeadingWhiteSpace="false",
-                          ignoreTrailingWhiteSpace="false")
+        back = spark.read.csv(f"{lake}/exports/csv/table={name}", header=True, multiLine=True, escape='"',
+                              nullValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         assert back.columns == src.columns and back.count() == counts[name] == src.count()
         as_text = src.selectExpr(*[
             f"CASE WHEN `{c}` IS NULL OR CAST(`{c}` AS STRING) = '' THEN NULL "
@@ -58,17 +61,50 @@ def test_csv_export_round_trip(spark, odd_dir):
         assert sorted(map(tuple, as_text.collect()), key=str) == sorted(map(tuple, norm.collect()), key=str)
 
 
-def test_snapshot_round_trip(spark, small_dir):
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_snapshots_read_back_and_restore(spark, odd_dir):
     lake = tempfile.mkdtemp(prefix="lake-")
-    t = Tables(spark, small_dir, lake=lake)
-    meta = {r["dataset"]: r for r in publish.snapshot_export(t, snapshot_date=dt.date(2025, 1, 1)).collect()}
-    publish.snapshot_export(t, snapshot_date=dt.date(2025, 2, 1))
-    store = Lake(spark, lake)
-    for name, r in meta.items():
-        back = store.read(f"snapshots/main/2025-01-01/{name}")
-        assert back.count() == r["row_count"] == t.raw(name).count()
-        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, t.raw(name).collect()), key=str)
-    assert store.read("snapshots/main/2025-02-01/_metadata").count() == 9
+    t = Tables(spark, odd_dir, lake=lake)
+    working, early, late = f"{lake}/working", dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+    with pytest.raises(LookupError):
+        publish.snapshot_restore(t, working, as_of=late)
+    tables = {name: t.raw(name) for name in RAW_TABLES}
+    fewer = tables | {"invoices": t.feed.where("invoice_id % 2 = 0"), "vehicles": t.vehicles.where("false")}
+    for _ in range(2):  # a second run replaces the first
+        publish.export_snapshot(t, fewer, early, "main")
+    meta = {r.dataset: r.row_count for r in publish.snapshot_export(t, snapshot_date=late).collect()}
+    for name, df in tables.items():
+        back = spark.read.parquet(f"{publish.snapshot_layer(t, late)}/table={name}")
+        assert back.dtypes == df.dtypes and rows(back) == rows(df) and meta[name] == df.count()
+        replace_table(df, working, name)
+
+    with pytest.raises(LookupError):
+        publish.snapshot_restore(t, working, as_of=dt.date(2024, 12, 31))
+    assert read_table(spark, working, "vehicles").count() == meta["vehicles"]
+    for again in (False, True):
+        for r in publish.snapshot_restore(t, working, as_of=dt.date(2025, 1, 31)).collect():
+            back, kept = read_table(spark, working, r.dataset), fewer[r.dataset]
+            assert back.dtypes == kept.dtypes and rows(back) == rows(kept)
+            assert (r.snapshot_date, r.row_count) == (early, kept.count())
+            assert r.set_back == (0 if again else meta[r.dataset] - r.row_count)
+    assert all(r.set_back <= 0 for r in publish.snapshot_restore(t, working, as_of=late).collect())
+    assert rows(read_table(spark, working, "invoices")) == rows(t.feed)
+
+
+def test_catalog_lists_what_can_be_read(spark, small_dir):
+    t = Tables(spark, small_dir)
+    listed = catalog.data_dictionary(t).collect()
+    assert len({(r.layer, r.object_name) for r in listed}) == 9 + 6 + 11
+    for layer, name in (("datasets", "vehicles"), ("core", "line_items"), ("analytics", "monthly_revenue")):
+        columns = [(r.column_name, r.data_type) for r in sorted(listed, key=lambda r: r.position)
+                   if (r.layer, r.object_name) == (layer, name)]
+        assert catalog.read_object(t, layer, name).dtypes == columns == spark.table(f"{layer}_{name}").dtypes
+    for unknown in (("core", "vehicle"), ("cores", "vehicles")):
+        with pytest.raises(LookupError):
+            catalog.read_object(t, *unknown)
 
 
 def test_classification_binds_every_table(spark, small_dir):
