@@ -8,7 +8,7 @@ calibrated on labelled documents kept out of training; so are the weights with
 which their log-odds are added up for a document's score.
 
 Training takes at most ``SAMPLE`` labelled documents as they are.  Pseudo-labels
-come from every unlabelled document: each task adds up the ones it is sure
+come from every other document: each task adds up the ones it is sure
 about, so they reach the training as a few mean documents, however many there
 are.  Scoring covers all documents where they lie, without a shuffle.
 """
@@ -199,11 +199,10 @@ def _taught(free: DataFrame, usual: np.ndarray, weights: list[np.ndarray]) -> li
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel | None:
-    """Fit on at most ``sample`` labelled documents and on all unlabelled ones.
+    """Fit on at most ``sample`` labelled documents and on all others, which count as unlabelled.
 
     ``labels`` has doc_id and quality (0 or 1); rows with a null are ignored
-    and a document with both labels counts as 0.  Documents without doc_id
-    count as unlabelled.
+    and a document with both labels counts as 0.
     """
     labelled = (labels.where("doc_id is not null and quality in (0, 1)")
                 .groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
@@ -230,7 +229,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     # Each view leaves the table as it becomes a matrix, so the driver never holds both.
     content, metadata = (np.frombuffer(b"".join(rows.pop(c)), np.float32).reshape(len(rows), -1)
                          for c in ("content", "metadata"))
-    free = texts.join(labelled, "doc_id", "left_anti").select("text", "lang", "source")
+    # Only the sample's ids travel: no text is shuffled to tell the others apart.
+    taken = docs.sparkSession.createDataFrame([(int(i),) for i in rows["doc_id"]], "doc_id long")
+    free = texts.join(F.broadcast(taken), "doc_id", "left_anti").select("text", "lang", "source")
     return co_train(content, metadata, labelled_as, lambda usual, weights: _taught(free, usual, weights))
 
 
