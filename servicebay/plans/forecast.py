@@ -30,6 +30,7 @@ HORIZON = 6
 MIN_SERIES_MONTHS = 8
 HOLDOUT_SHARE = 0.2
 BAND_Z = 1.96
+TRAINING_ROWS_PER_TASK = 50_000
 FEATURES = ["month_num", "year", "lag1", "lag2", "lag3"]
 
 
@@ -106,9 +107,17 @@ def forecast_pivot(t: Tables, horizon: int = HORIZON) -> DataFrame:
 # ------------------------------------------------------------ revenue model
 
 def revenue_series(t: Tables) -> DataFrame:
-    """Monthly revenue entries per branch; a month whose totals are all unknown counts 0."""
-    return (monthly_revenue_cumulative(t)
-            .select("branch_id", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
+    """Monthly revenue entries per branch; a month whose totals are all unknown counts 0.
+
+    Training, forecast and metrics all start from these few rows, so they are
+    kept: the feed is collapsed once, not once per use.
+    """
+    def build():
+        ensure_checkpoint_dir(t.spark)
+        return (monthly_revenue_cumulative(t)
+                .select("branch_id", "month", F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+                .checkpoint(eager=True))
+    return t.memo("revenue_series", build)
 
 
 def revenue_panel(t: Tables) -> DataFrame:
@@ -146,7 +155,9 @@ def revenue_fit(t: Tables) -> dict:
                                maxDepth=3, stepSize=0.1, seed=42, cacheNodeIds=True)
             pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                                     gbt])
-            path = reg.save("revenue_gbt", t.data_dir, pipe.fit(train), n,
+            # Each of the many small jobs of the training runs a task per partition.
+            rows = train.coalesce(1 + n // TRAINING_ROWS_PER_TASK)
+            path = reg.save("revenue_gbt", t.data_dir, pipe.fit(rows), n,
                             {"trees": 200, "depth": 3})
             model = PipelineModel.load(path)
         return {"model": model, "train": train, "n": n, "reused": reused}

@@ -71,3 +71,9 @@ def test_next_best_action_rules(tables):
             assert r["action"] == "preventive_reminder" and r["channel"] == "email"
     kpi = churn.action_queue_kpis(tables).first()
     assert kpi["actions"] == len(rows)
+
+
+def test_revenue_model_starts_from_kept_series(tables):
+    # No raw table is read again for what builds on the monthly series.
+    assert forecast.revenue_panel(tables).inputFiles() == []
+    assert forecast.revenue_series(tables) is forecast.revenue_series(tables)
