@@ -29,3 +29,12 @@ def test_current_invoices_one_per_invoice(spark, odd_dir):
     from servicebay.operators.invoices import current_invoices
     doubled = current_invoices(t.feed.unionByName(t.feed))
     assert sorted(map(tuple, doubled.collect())) == sorted(map(tuple, cur.collect()))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_feed_is_collapsed_without_aggregation(spark, small_dir):
+    from servicebay.context import Tables
+    assert "Aggregate" not in _plan(Tables(spark, small_dir).current)
