@@ -122,14 +122,19 @@ def line_items_view(t: Tables) -> DataFrame:
 
 @job
 def line_items_denormalized(t: Tables) -> DataFrame:
-    """Line items with invoice, customer, vehicle, branch and catalog attributes."""
+    """Line items with invoice, customer, vehicle, branch and catalog attributes.
+
+    The joins come before the explosion: they move and sort invoices, not
+    their several lines each.
+    """
     cust = t.customers.select("customer_id", F.col("full_name").alias("customer_name"))
     veh = t.vehicles.select("vehicle_id", "make", "model", "plate")
     br = t.branches.select("branch_id", "branch_name")
     cat = t.catalog.select("service_id", "base_price")
-    return (t.view_lines
-            .join(cust, "customer_id", "left").join(veh, "vehicle_id", "left")
-            .join(br, "branch_id", "left").join(cat, "service_id", "left")
+    invoices = (t.current.join(cust, "customer_id", "left").join(veh, "vehicle_id", "left")
+                .join(br, "branch_id", "left"))
+    lines = li.line_items_view(invoices, t.catalog, ("customer_name", "make", "model", "plate", "branch_name"))
+    return (lines.join(cat, "service_id", "left")
             .select("invoice_id", "pos", "invoice_date", "status", "branch_id", "branch_name",
                     "customer_id", "customer_name", "vehicle_id", "make", "model", "plate",
                     "service_id", "service", "base_price", "quantity", "subtotal"))

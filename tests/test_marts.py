@@ -38,3 +38,10 @@ def _plan(df):
 def test_feed_is_collapsed_without_aggregation(spark, small_dir):
     from servicebay.context import Tables
     assert "Aggregate" not in _plan(Tables(spark, small_dir).current)
+
+
+def test_attributes_are_joined_before_lines_are_exploded(spark, small_dir):
+    plan = _plan(marts.line_items_denormalized(spark, small_dir))
+    below = plan[plan.index("Generate posexplode"):]
+    for key in ("customer_id", "vehicle_id", "branch_id"):
+        assert f"Join LeftOuter, ({key}#" in below
