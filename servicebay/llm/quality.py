@@ -26,6 +26,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicebay.llm.storage import small_batches
+
 SAMPLE = 3000  # labelled documents
 ROUNDS = 3
 SURE = 4.0  # log-odds from which a view labels a document for the other one
@@ -204,6 +206,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     ``labels`` has doc_id and quality (0 or 1); rows with a null are ignored
     and a document with both labels counts as 0.
     """
+    small_batches(docs.sparkSession)
     labelled = (labels.where("doc_id is not null and quality in (0, 1)")
                 .groupBy("doc_id").agg(F.min("quality").cast("int").alias("label")))
     texts = _with_text(docs).select("doc_id", "text", "lang", "source")

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servicebay.llm.storage import file_system, load_tokenizer, new_folder, tokenizer_json
+from servicebay.llm.storage import file_system, load_tokenizer, new_folder, small_batches, tokenizer_json
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 MANIFEST_SCHEMA = "part int, path string, n_docs long, n_tokens long"
@@ -157,6 +157,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     without an id come first; repeated ids stay, ordered by text.  A retried
     task writes a file of its own name and only the committed one is listed.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)  # as large as the vocabulary
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -196,3 +196,12 @@ def test_quality_on_held_out_documents(spark, small_dir):
     assert right / len(rated) > 0.9
     odd = spark.createDataFrame([(1, None, None, None)], "doc_id long, text string, lang string, source string")
     assert quality.classify(odd, quality.train(odd, labels.where("false"))).first().keep
+
+
+def test_long_texts_come_in_small_batches(spark):
+    from servicebay.llm.storage import small_batches
+    small_batches(spark)
+    # Made-up texts of 5,000 letters each.
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('x', 5000) as text")
+    sizes = texts.mapInPandas(lambda batches: (b.agg({"text": "size"}).to_frame("n") for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) * 5000 < 5 << 20
