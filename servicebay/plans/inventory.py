@@ -16,6 +16,7 @@ from servicebay.functions.columns import months_back
 from servicebay.operators.invoices import CURRENT_INVOICES_SQL
 from servicebay.operators.keywords import keyword_matches
 from servicebay.operators.line_items import LINE_ITEM_FACTS_SQL
+from servicebay.session import ensure_checkpoint_dir
 
 LEAD_TIME_MONTHS = 1.5
 SAFETY_FACTOR = 1.2
@@ -31,10 +32,13 @@ def label_categories(labels: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def categorised_facts(t: Tables) -> DataFrame:
     def build():
-        # One row per branch, service and day before the join on the few service labels.
+        # One row per branch, service and day before the join on the few service labels.  Kept, as
+        # the labels, the newest days and the demand all start from these rows.
+        ensure_checkpoint_dir(t.spark)
         facts = (t.facts.where(F.col("invoice_date").isNotNull() & F.col("service").isNotNull())
                  .groupBy("branch_id", "service", "invoice_date")
-                 .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal")))
+                 .agg(F.sum("quantity").alias("quantity"), F.sum("subtotal").alias("subtotal"))
+                 .checkpoint(eager=True))
         labels = facts.select("service").distinct()
         return facts.join(label_categories(labels, t.keywords), "service")
     return t.memo("categorised_facts", build)

@@ -15,6 +15,7 @@ from servicebay.operators.keywords import keyword_matches
 from servicebay.operators.line_items import LINE_ITEM_FACTS_SQL
 from servicebay.operators.ranking import rank_within
 from servicebay.plans import marts
+from servicebay.session import ensure_checkpoint_dir
 
 REACTIVATION_DAYS = 120
 NEVER_SERVICED_MONTHS = 999.0
@@ -73,9 +74,12 @@ def due_services(t: Tables, as_of: dt.date, keys: tuple[str, ...] = (), owned: D
     ``owned`` then holds the (keys, vehicle_id) to look at.
     """
     vehicle = [*keys, "vehicle_id"]
-    # One row per vehicle and service before the join on the few service labels.
+    # One row per vehicle and service before the join on the few service labels.  Kept, as the
+    # labels, the last services and the missing kinds all start from these rows.
+    ensure_checkpoint_dir(t.spark)
     facts = (t.facts.where("vehicle_id is not null and invoice_date is not null and service is not null")
-             .groupBy(*vehicle, "service").agg(F.max("invoice_date").alias("invoice_date")))
+             .groupBy(*vehicle, "service").agg(F.max("invoice_date").alias("invoice_date"))
+             .checkpoint(eager=True))
     labels = facts.select("service").distinct()
     intervals = t.intervals.select("service_key", "interval_months")
     # Interval kinds in the order a never-serviced kind is most urgent: the

@@ -19,6 +19,12 @@ def test_matches_sql(spark, request, which, fn, sql):
     check_against_sql(fn(spark, data_dir), data_dir, sql)
 
 
+@pytest.mark.parametrize("fn", [recommend.maintenance_due, inventory.replenishment_plan])
+def test_lines_are_exploded_once(spark, small_dir, fn):
+    """The sold services are kept; what is built on them doesn't go back to the invoices."""
+    assert not [f for f in fn(spark, small_dir).inputFiles() if "/invoices.parquet" in f]
+
+
 def test_keyword_matches_against_brute_force(spark):
     """Substring equi-join finds exactly the pairs a plain contains test finds."""
     from servicebay.operators.keywords import keyword_matches
