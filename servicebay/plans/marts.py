@@ -150,20 +150,17 @@ def line_items_clean(t: Tables) -> DataFrame:
 def monthly_service_revenue(t: Tables) -> DataFrame:
     """Service revenue per (month, service) plus an 'ALL' row per service.
 
-    The monthly aggregate is computed once; the per-service totals roll up
-    from it (tiny), so the facts are scanned and shuffled a single time.
+    Each month's row also counts towards its service's total, so both come from
+    one pass over the facts.
     """
     facts = li.line_item_facts(counted_in_views(t.current), t.catalog)
     monthly = (facts.groupBy(month_key().alias("month"), "service_id")
                .agg(F.sum("subtotal").alias("revenue"), F.count(F.lit(1)).alias("lines"),
                     F.sum("quantity").alias("quantity"), F.max("service").alias("service")))
-    overall = (monthly.groupBy("service_id")
-               .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"),
-                    F.sum("quantity").alias("quantity"), F.max("service").alias("service"))
-               .withColumn("month", F.lit("ALL")))
-    cols = ["month", "service_id", "service", "revenue", "lines", "quantity"]
-    return (monthly.select(*cols).unionByName(overall.select(*cols))
-            .withColumn("revenue", F.round("revenue", 2)))
+    return (monthly.withColumn("month", F.explode(F.array("month", F.lit("ALL"))))
+            .groupBy("month", "service_id")
+            .agg(F.max("service").alias("service"), F.round(F.sum("revenue"), 2).alias("revenue"),
+                 F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity")))
 
 
 @job

@@ -47,6 +47,10 @@ def test_attributes_are_joined_before_lines_are_exploded(spark, small_dir):
         assert f"Join LeftOuter, ({key}#" in below
 
 
+def test_service_totals_come_from_the_same_pass_as_the_months(spark, small_dir):
+    assert _plan(marts.monthly_service_revenue(spark, small_dir)).count("Generate posexplode") == 1
+
+
 def test_marts_of_one_job_share_their_joins(spark, small_dir):
     from servicebay.context import Tables
     with Tables(spark, small_dir).shared() as t:
