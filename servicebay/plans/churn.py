@@ -48,8 +48,7 @@ def value_features(rfm: DataFrame, customers: DataFrame, keys: tuple[str, ...] =
 
 
 def churn_features(t: Tables) -> DataFrame:
-    return t.memo("churn_features", lambda: value_features(
-        t.memo("rfm_base", lambda: marts.rfm_base(t.base, t.customers)), t.customers))
+    return t.memo("churn_features", lambda: value_features(marts.customer_values(t), t.customers))
 
 
 def churn_fit(t: Tables) -> dict:

@@ -15,6 +15,7 @@ from servicebay.context import Tables, job
 from servicebay.functions.columns import month_key, norm_status
 from servicebay.operators import line_items as li
 from servicebay.operators.invoices import BASE_INVOICES_SQL, CURRENT_INVOICES_SQL, with_attributes
+from servicebay.session import ensure_checkpoint_dir
 
 
 def _sql(ctes: str, body: str) -> str:
@@ -176,22 +177,29 @@ def monthly_service_demand(t: Tables) -> DataFrame:
 
 # --------------------------------------------------------------- customers
 
-def rfm_base(base: DataFrame, customers: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def rfm_base(base: DataFrame, customers: DataFrame, keys: tuple[str, ...] = (), keep: bool = False) -> DataFrame:
     """Recency, frequency and monetary value per customer (within ``keys``).
 
     The reference day is the latest invoice day of the base rows (per key
     group when keys are given).  The global reference day is a scalar
-    subquery Spark evaluates first, so no cross join is planned.
+    subquery Spark evaluates first, so no cross join is planned.  With
+    ``keep`` the invoices are added up at once and only then: whatever uses
+    the result starts from the stored row per customer.
     """
     group = [*keys, "customer_id"]
     per = (base.groupBy(*group)
            .agg(F.max("invoice_date").alias("last_visit"), F.count(F.lit(1)).alias("frequency"),
                 F.coalesce(F.sum("total"), F.lit(0.0)).alias("monetary")))
+    days = base.select(*keys, "invoice_date")
+    if keep:
+        ensure_checkpoint_dir(per.sparkSession)
+        per = per.checkpoint(eager=True)
+        days = per.select(*keys, F.col("last_visit").alias("invoice_date"))
     if keys:
-        ref = base.groupBy(*keys).agg(F.max("invoice_date").alias("ref_day"))
+        ref = days.groupBy(*keys).agg(F.max("invoice_date").alias("ref_day"))
         per = per.join(ref, list(keys))
     else:
-        per = per.withColumn("ref_day", base.agg(F.max("invoice_date")).scalar())
+        per = per.withColumn("ref_day", days.agg(F.max("invoice_date")).scalar())
     names = customers.select("customer_id", F.col("full_name").alias("customer_name"))
     return (per.join(names, "customer_id", "left")
             .select(*keys, "customer_id", "customer_name",
@@ -199,6 +207,11 @@ def rfm_base(base: DataFrame, customers: DataFrame, keys: tuple[str, ...] = ())
                     "frequency", "monetary", "ref_day"))
 
 
+def customer_values(t: Tables) -> DataFrame:
+    """The rows of :func:`rfm_base`, added up once for all jobs that run on them."""
+    return t.memo("rfm_base", lambda: rfm_base(t.base, t.customers, keep=True))
+
+
 @job
 def customer_rfm_base(t: Tables) -> DataFrame:
     """Recency (days), frequency and monetary value per customer."""

@@ -22,10 +22,6 @@ NEVER_SERVICED_MONTHS = 999.0
 DUE_SOON_MONTHS = 2
 
 
-def _rfm(t: Tables) -> DataFrame:
-    return t.memo("rfm_base", lambda: marts.rfm_base(t.base, t.customers))
-
-
 def spend_percentiles(rfm: DataFrame, q: float = 0.8, keys: tuple[str, ...] = ()) -> DataFrame:
     """Percentile rank of monetary value and its q-th percentile (interpolated), within ``keys``.
 
@@ -52,14 +48,14 @@ def spend_percentiles(rfm: DataFrame, q: float = 0.8, keys: tuple[str, ...] = ()
 @job
 def spend_percentile(t: Tables) -> DataFrame:
     """Each customer's spend percentile and the 80th percentile of spend."""
-    return t.memo("spend_percentile", lambda: spend_percentiles(_rfm(t)))
+    return t.memo("spend_percentile", lambda: spend_percentiles(marts.customer_values(t)))
 
 
 @job
 def reactivation_suggestions(t: Tables, n: int = 15) -> DataFrame:
     """The n customers longest without a visit, with a suggestion each."""
     order = [F.col("recency_days").desc(), F.col("customer_id")]
-    top = _rfm(t).orderBy(*order).limit(n)
+    top = marts.customer_values(t).orderBy(*order).limit(n)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
             .select(F.col("rank").cast("int"), "customer_id", "customer_name",
                     F.date_sub("ref_day", F.col("recency_days")).alias("last_visit"),

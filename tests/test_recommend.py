@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from servicebay.plans import inventory, recommend
+from servicebay.plans import inventory, marts, recommend
 from tests.oracle import check_against_sql
 
 CASES = [
@@ -25,6 +28,23 @@ def test_lines_are_exploded_once(spark, small_dir, fn):
     assert not [f for f in fn(spark, small_dir).inputFiles() if "/invoices.parquet" in f]
 
 
+def test_invoices_are_added_up_once(spark, small_dir):
+    """Whatever starts from the customers' values doesn't go back to the invoices."""
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda day: read.add(1) or day, "date")
+    base = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 5), 10.0), (1, dt.date(2025, 1, 9), None), (2, dt.date(2025, 1, 2), None)],
+        "customer_id long, invoice_date date, total double").withColumn("invoice_date", counted("invoice_date"))
+    customers = spark.createDataFrame([(1, "A"), (3, "C")], "customer_id long, full_name string")
+    values = marts.rfm_base(base, customers, keep=True)
+    for _ in range(2):
+        assert sorted(map(tuple, values.collect())) == [(1, "A", 0, 2, 10.0, dt.date(2025, 1, 9)),
+                                                        (2, None, 7, 1, 0.0, dt.date(2025, 1, 9))]
+    assert read.value == 3
+    suggested = recommend.reactivation_suggestions(spark, small_dir)
+    assert not [f for f in suggested.inputFiles() if "/invoices.parquet" in f]
+
+
 def test_keyword_matches_against_brute_force(spark):
     """Substring equi-join finds exactly the pairs a plain contains test finds."""
     from servicebay.operators.keywords import keyword_matches
